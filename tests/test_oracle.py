@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from marketlens.operators import analysis as AN
 from marketlens.operators import cleaning as C
+from marketlens.operators import evaluation as EV
 from marketlens.operators import features as FE
+from marketlens.plans import analysis as PA
 from marketlens.plans import cleaning as PC
+from marketlens.plans import evaluation as PE
 from marketlens.plans import features as PF
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
@@ -37,6 +41,28 @@ CASES = [
     (PF.category_sales_share, FE.CATEGORY_SALES_SHARE_SQL),
     (PF.group_long_tail_categories, FE.GROUP_LONG_TAIL_CATEGORIES_SQL),
     (PF.encode_categories, FE.ENCODE_CATEGORIES_SQL),
+    (PA.payment_type_counts, AN.PAYMENT_TYPE_COUNTS_SQL),
+    (PA.category_distribution, AN.CATEGORY_DISTRIBUTION_SQL),
+    (PA.repeat_category_counts, AN.REPEAT_CATEGORY_COUNTS_SQL),
+    (PA.repeat_category_popularity, AN.REPEAT_CATEGORY_POPULARITY_SQL),
+    (PA.top_repeat_categories, AN.TOP_REPEAT_CATEGORIES_SQL),
+    (PA.repeat_order_gaps, AN.REPEAT_ORDER_GAPS_SQL),
+    (PA.order_gap_histogram, AN.ORDER_GAP_HISTOGRAM_SQL),
+    (PA.speed_distribution, AN.SPEED_DISTRIBUTION_SQL),
+    (PA.review_by_speed, AN.REVIEW_BY_SPEED_SQL),
+    (PA.review_box_stats, AN.REVIEW_BOX_STATS_SQL),
+    (PA.orders_by_hour, AN.ORDERS_BY_HOUR_SQL),
+    (PA.voucher_repurchase, AN.VOUCHER_REPURCHASE_SQL),
+    (PA.buyer_review_average, AN.BUYER_REVIEW_AVERAGE_SQL),
+    (PA.top_category_sales, AN.TOP_CATEGORY_SALES_SQL),
+    (PA.category_review_summary, AN.CATEGORY_REVIEW_SUMMARY_SQL),
+    (PA.seller_delivery_scorecard, AN.SELLER_DELIVERY_SCORECARD_SQL),
+    (PA.late_delivery_review_impact, AN.LATE_DELIVERY_REVIEW_IMPACT_SQL),
+    (PA.monthly_repeat_cohort, AN.MONTHLY_REPEAT_COHORT_SQL),
+    (PE.voucher_rule_scores, EV.VOUCHER_RULE_SCORES_SQL),
+    (PE.confusion_matrix, EV.CONFUSION_MATRIX_SQL),
+    (PE.accuracy_by_split, EV.ACCURACY_BY_SPLIT_SQL),
+    (PE.roc_auc, EV.ROC_AUC_SQL),
 ]
 
 
@@ -45,7 +71,12 @@ def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(rows_of_spark(job(spark, sf_dir)), rows_of_duck(duck, sql))
 
 
+def test_state_pair_distance_summary_matches_sql(spark, sf_dir, duck):
+    assert_same_rows(rows_of_spark(PA.state_pair_distance_summary(spark, sf_dir)),
+                     rows_of_duck(duck, AN.STATE_PAIR_DISTANCE_SUMMARY_SQL), rel=1e-6, abs_=0.0100001)
+
+
 def test_delivery_distance_matches_sql(spark, sf_dir, duck):
     # Rounding to cents may differ by one unit on a last-digit tie.
     assert_same_rows(rows_of_spark(PF.delivery_distance(spark, sf_dir)),
-                     rows_of_duck(duck, FE.DELIVERY_DISTANCE_SQL), rel=0, abs_=0.0100001)
+                     rows_of_duck(duck, FE.DELIVERY_DISTANCE_SQL), rel=0, abs_=0.0100001)
\ No newline at end of file
