@@ -131,6 +131,22 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*cells)))
 
 
+def dense_correlation_matrix(spark, df: DataFrame, columns: list[str]) -> DataFrame:
+    """Pearson matrix of columns without nulls, from one distributed Gramian pass.
+
+    MLlib accumulates the column moments with a tree aggregate; only the k x k
+    result reaches the driver. Undefined cells (a constant column) are null.
+    """
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    vec = VectorAssembler(inputCols=columns, outputCol="_v").transform(df.select(*columns))
+    matrix = Correlation.corr(vec, "_v").first()[0].toArray()
+    rows = [(a, b, None if math.isnan(float(matrix[i][j])) else float(matrix[i][j]))
+            for i, a in enumerate(columns) for j, b in enumerate(columns)]
+    return spark.createDataFrame(rows, "row_feature string, column_feature string, correlation double")
+
+
 def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
     """Exact area under the ROC curve, ties counting half, as a one-row table.
 

@@ -25,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -47,20 +48,23 @@ def build_session(master: str | None = None, app_name: str = "marketlens",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only if unset.
+    """Return the shared checkpoint folder, choosing a local one only if unset.
 
-    On a cluster ``spark.checkpoint.dir`` names a shared file system folder and
-    is returned unchanged. A local session without it gets a fresh folder.
+    On a cluster ``spark.checkpoint.dir`` names a shared file-system folder and
+    is used as is. A session started without it (a test or a laptop run) gets
+    a fresh local folder through ``SparkContext.setCheckpointDir``.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="marketlens-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current is None:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-ckpt-"))
+        current = sc.getCheckpointDir()
+    return current.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, *parts: str) -> str:

@@ -1,0 +1,36 @@
+"""Keyed upserts for streaming results, without an external table format.
+
+A streaming aggregation in ``update`` mode emits, per micro-batch, the keys
+whose aggregate changed, each with its full new value. :func:`upsert_batch`
+stores those rows under the micro-batch id (``batch_id=<n>``), overwriting
+only that partition, so a micro-batch replayed after a failure rewrites the
+same rows instead of adding them twice. :func:`read_upserted` returns, per
+key, the row of the latest batch: the current table.
+
+Only changed keys are written per batch, so the write cost follows the
+batch, not the table. On a cluster with a transactional table format the
+same rows can be merged with ``MERGE INTO`` instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH_COLUMN = "batch_id"
+
+
+def upsert_batch(changed: DataFrame, batch_id: int, path: str) -> None:
+    """Store one micro-batch's changed rows; idempotent per ``batch_id``."""
+    (changed.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BATCH_COLUMN).parquet(path))
+
+
+def read_upserted(spark: SparkSession, path: str, keys: list[str], schema_columns: list[str]) -> DataFrame:
+    """The current table: per key, the values written by the latest batch."""
+    raw = spark.read.parquet(path)
+    values = [c for c in schema_columns if c not in keys]
+    latest = raw.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema_columns)

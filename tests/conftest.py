@@ -23,9 +23,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(master="local[8]", app_name="marketlens-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "8g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketlens-test-"))
+                            extra_conf={"spark.driver.memory": "8g",
+                                        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="marketlens-test-")})
     yield session
 
 
