@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import haversine_km, money_quotient, whole_days_between
+from marketlens.session import materialize
 
 
 # --------------------------------------------------------------------------- delivery
@@ -89,9 +90,14 @@ def locate_parties(parties: DataFrame, centroids: DataFrame, zip_column: str,
     There is at most one centroid per zip prefix and the prefix space is
     bounded, so adaptive execution broadcasts the centroid side.
     """
-    c = centroids.select(F.col("geolocation_zip_code_prefix").alias("_zip"),
-                         F.col("avg_lat").alias(lat_name), F.col("avg_lng").alias(lng_name))
-    return parties.join(c, F.col(zip_column) == F.col("_zip"), "left").drop("_zip")
+    # The centroid side keeps its own column names through the join and is
+    # renamed afterwards, so repeated lookups share one identical subplan and
+    # Spark reuses its exchange instead of aggregating the points again.
+    side = f"_centroid_{lat_name}"
+    c = centroids.select("geolocation_zip_code_prefix", "avg_lat", "avg_lng").alias(side)
+    joined = parties.join(c, F.col(zip_column) == F.col(f"{side}.geolocation_zip_code_prefix"), "left")
+    return joined.select(*[F.col(x) for x in parties.columns],
+                         F.col(f"{side}.avg_lat").alias(lat_name), F.col(f"{side}.avg_lng").alias(lng_name))
 
 
 def party_locations(customers: DataFrame, sellers: DataFrame, geo: DataFrame) -> DataFrame:
@@ -254,16 +260,22 @@ def payment_installment_features(clean: DataFrame) -> DataFrame:
                         _voucher_col().alias("used_voucher"))
 
 
-def high_installment_flag(clean: DataFrame, relative_error: float = 0.001) -> DataFrame:
+def high_installment_flag(clean: DataFrame, relative_error: float = 0.001,
+                          materialize_input: bool = True) -> DataFrame:
     """Flag payments with many or small installments against non-voucher means.
 
     Both installment count and installment value are capped at their 1.5-IQR
     fences; the means of the capped columns come from non-voucher rows with a
     positive value. The flag is 0 for sequence 0, else 1 when capped count >=
-    its mean or capped value <= its mean (both inclusive), else 0.
+    its mean or capped value <= its mean (both inclusive), else 0. The input is
+    checkpointed once because the statistics need two passes before the rows.
     """
     cols = ["installment_value", "payment_installments"]
-    capped = iqr_cap(payment_installment_features(clean), cols, relative_error=relative_error)
+    base = payment_installment_features(clean)
+    if materialize_input:
+        # Three passes (quartiles, means, rows) read one stored copy.
+        base = materialize(base)
+    capped = iqr_cap(base, cols, relative_error=relative_error)
     eligible = (F.col("payment_value") > 0) & (F.col("used_voucher") == 0)
     means = capped.agg(
         F.avg(F.when(eligible, F.col("payment_installments_capped"))).alias("_avg_inst"),
