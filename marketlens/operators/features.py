@@ -413,8 +413,10 @@ def group_long_tail(df: DataFrame, category: str = "product_category_name_englis
     The category that crosses the threshold is excluded, and a null category
     is always ``other`` although it takes part in the running share.
     """
-    share = category_sales_share(df, category, value).select(
-        F.col(category).alias("_grp"), "cumulative_share")
+    # One row per category, stored once: the rows below and any later index
+    # over the grouped labels read it instead of re-aggregating the items.
+    share = materialize(category_sales_share(df, category, value).select(
+        F.col(category).alias("_grp"), "cumulative_share"))
     grouped = F.when(F.col(category).isNotNull() & (F.col("cumulative_share") <= threshold),
                      F.col(category)).otherwise(F.lit("other"))
     return (df.join(F.broadcast(share), F.col(category) == F.col("_grp"), "left")
@@ -452,7 +454,7 @@ def encode_categories(grouped: DataFrame, label: str = "category_grouped") -> Da
     With k labels the array has k entries, 1.0 at the index. The label table is
     one row per category and is broadcast to the item rows.
     """
-    index = category_index(grouped, label)
+    index = materialize(category_index(grouped, label))
     ohe = F.transform(F.sequence(F.lit(0), F.col("_width") - 1),
                       lambda i: F.when(i == F.col(f"{label}_index"), F.lit(1.0)).otherwise(F.lit(0.0)))
     return (grouped.join(F.broadcast(index), label, "left")

@@ -17,32 +17,52 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.session import materialize
+
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Per group: interpolated quartiles, 1.5-IQR whiskers and the outlier count.
 
-    Quartiles use linear interpolation at position p x (n - 1). Spark's exact
-    ``percentile`` keeps one counter per distinct value, so memory follows the
-    number of distinct values (five for review scores), not the row count.
-    The small per-group statistics are broadcast back to compute whiskers.
+    The rows are read once and reduced to (group, value, count), which is
+    checkpointed; everything else is computed from that table, whose size is the number of distinct
+    values per group (five for review scores), not the number of rows.
+    Quartiles interpolate linearly at position p x (n - 1) between the order
+    statistics, which are found from running counts over the sorted values.
     """
     v = F.col(value).cast("double")
-    q = df.groupBy(group).agg(F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-    q = q.select(group, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3"))
-    q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
-         .withColumn("_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    joined = df.select(group, v.alias("_v")).join(F.broadcast(q), group)
-    whiskers = joined.groupBy(group).agg(
+    counts = materialize(df.filter(v.isNotNull()).groupBy(group, v.alias("_v"))
+                         .agg(F.count(F.lit(1)).alias("_c")))
+    running = Window.partitionBy(group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.select(group, "_v", "_c", F.sum("_c").over(running).alias("_cum"),
+                           F.sum("_c").over(Window.partitionBy(group)).alias("_n"))
+
+    def order_stat(k):
+        # The k-th smallest value (0-based): the first value whose running count exceeds k.
+        return F.min(F.when(F.col("_cum") > k, F.col("_v")))
+
+    aggs = []
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        k = F.floor(pos)
+        aggs += [order_stat(k).alias(f"_{name}_lo"), order_stat(k + 1).alias(f"_{name}_hi"),
+                 F.first(pos - k).alias(f"_{name}_frac")]
+    q = ranked.groupBy(group).agg(*aggs)
+    q = q.select(group, *[(F.col(f"_{n}_lo") + F.col(f"_{n}_frac")
+                           * (F.coalesce(F.col(f"_{n}_hi"), F.col(f"_{n}_lo")) - F.col(f"_{n}_lo"))).alias(n)
+                          for n in ("q1", "median", "q3")])
+    fences = q.select(group, "q1", "median", "q3",
+                      (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
+                      (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
+    joined = counts.join(F.broadcast(fences), group)
+    whiskers = joined.groupBy(group, "q1", "median", "q3").agg(
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
-        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high"),
-        F.count(F.lit(1)).alias("_n"))
-    out = q.join(whiskers, group)
-    outliers = joined.join(F.broadcast(whiskers.select(group, "whisker_low", "whisker_high")), group) \
-        .groupBy(group).agg(F.count(F.when((F.col("_v") < F.col("whisker_low"))
-                                           | (F.col("_v") > F.col("whisker_high")), 1)).alias("outliers"))
-    return out.join(outliers, group).select(group, "q1", "median", "q3", "whisker_low",
-                                            "whisker_high", "outliers")
+        F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high"))
+    outliers = (counts.join(F.broadcast(whiskers.select(group, "whisker_low", "whisker_high")), group)
+                .groupBy(group).agg(F.sum(F.when((F.col("_v") < F.col("whisker_low"))
+                                                 | (F.col("_v") > F.col("whisker_high")), F.col("_c"))
+                                          .otherwise(0)).cast("long").alias("outliers")))
+    return whiskers.join(outliers, group).select(group, "q1", "median", "q3", "whisker_low",
+                                                 "whisker_high", "outliers")
 
 
 DENSITY_SCHEMA = T.StructType([
@@ -60,7 +80,10 @@ def gaussian_kde(df: DataFrame, group: str, value: str, points: int = 200) -> Da
     grouped aggregate, so no value-by-grid pairs are ever materialised as rows.
     """
     v = F.col(value).cast("double")
-    stats = (df.filter(v.isNotNull()).groupBy(group)
+    # Two passes (statistics, then densities) read one stored copy of the values.
+    df = materialize(df.filter(v.isNotNull()).select(group, v.alias(value)))
+    v = F.col(value)
+    stats = (df.groupBy(group)
              .agg(F.count(v).alias("_n"), F.stddev_samp(v).alias("_s"), F.min(v).alias("_min"),
                   F.max(v).alias("_max"))
              .filter((F.col("_n") >= 2) & (F.col("_s") > 0))
@@ -151,7 +174,7 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
     """Exact area under the ROC curve, ties counting half, as a one-row table.
 
     Rows are first reduced to (score, positives, negatives) counts, one row per
-    distinct score. Negatives below each score are a running sum in score
+    distinct score, and checkpointed so the input is read once. Negatives below each score are a running sum in score
     order; it is computed in two levels (within score buckets, then bucket
     offsets from a small table) so no single task sorts all distinct scores.
     """
@@ -162,7 +185,7 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
     # atan maps any double monotonically into (-pi/2, pi/2); flooring it gives at most
     # 4096 order-preserving buckets without a pass over the data.
     bucket = F.floor(F.atan(F.col("_s")) * F.lit(4096.0 / math.pi)).cast("long")
-    counts = counts.withColumn("_b", bucket)
+    counts = materialize(counts.withColumn("_b", bucket))
     per_bucket = counts.groupBy("_b").agg(F.sum("_neg").alias("_bneg"))
     offsets = per_bucket.select(
         "_b", F.coalesce(F.sum("_bneg").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
