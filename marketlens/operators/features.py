@@ -290,6 +290,54 @@ def high_installment_flag(clean: DataFrame, relative_error: float = 0.001,
                     flag.alias("high_installment_flag"), "used_voucher"))
 
 
+# The flag with exact quartiles (nearest-rank, as percentile_approx with no error).
+HIGH_INSTALLMENT_FLAG_EXACT_SQL = """
+WITH c AS (
+  SELECT DISTINCT order_id, payment_sequential, payment_type, payment_installments, payment_value
+  FROM order_payments
+  WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL AND payment_type IS NOT NULL
+    AND payment_installments IS NOT NULL AND payment_value IS NOT NULL
+    AND payment_installments <> 0 AND payment_value <> 0),
+f AS (
+  SELECT *,
+         CAST(CASE WHEN payment_installments > 0
+                   THEN CAST(sign(CAST(payment_value * 100 AS BIGINT))
+                             * ((abs(CAST(payment_value * 100 AS BIGINT)) * 2 + payment_installments)
+                                // (2 * payment_installments)) AS DECIMAL(18,0)) * 0.01
+                   ELSE 0 END AS DECIMAL(18,2)) AS installment_value,
+         CASE WHEN payment_type = 'voucher' THEN 1 ELSE 0 END AS used_voucher
+  FROM c),
+q AS (
+  SELECT quantile_disc(CAST(installment_value AS DOUBLE), 0.25) AS v1,
+         quantile_disc(CAST(installment_value AS DOUBLE), 0.75) AS v3,
+         quantile_disc(CAST(payment_installments AS DOUBLE), 0.25) AS i1,
+         quantile_disc(CAST(payment_installments AS DOUBLE), 0.75) AS i3
+  FROM f),
+b AS (SELECT v1 - 1.5 * (v3 - v1) AS vlo, v3 + 1.5 * (v3 - v1) AS vhi,
+             i1 - 1.5 * (i3 - i1) AS ilo, i3 + 1.5 * (i3 - i1) AS ihi FROM q),
+k AS (
+  SELECT f.*,
+         CASE WHEN CAST(installment_value AS DOUBLE) < vlo THEN vlo
+              WHEN CAST(installment_value AS DOUBLE) > vhi THEN vhi
+              ELSE CAST(installment_value AS DOUBLE) END AS installment_value_capped,
+         CASE WHEN CAST(payment_installments AS DOUBLE) < ilo THEN ilo
+              WHEN CAST(payment_installments AS DOUBLE) > ihi THEN ihi
+              ELSE CAST(payment_installments AS DOUBLE) END AS payment_installments_capped
+  FROM f, b),
+m AS (
+  SELECT avg(CASE WHEN payment_value > 0 AND used_voucher = 0 THEN payment_installments_capped END) AS ai,
+         avg(CASE WHEN payment_value > 0 AND used_voucher = 0 THEN installment_value_capped END) AS av
+  FROM k)
+SELECT order_id, payment_type, payment_sequential, payment_value, payment_installments, installment_value,
+       installment_value_capped,
+       CAST(CASE WHEN payment_sequential = 0 THEN 0
+                 WHEN payment_installments_capped >= ai OR installment_value_capped <= av THEN 1
+                 ELSE 0 END AS INTEGER) AS high_installment_flag,
+       CAST(used_voucher AS INTEGER) AS used_voucher
+FROM k, m
+"""
+
+
 # --------------------------------------------------------------------------- loyalty
 
 def customer_people(customers: DataFrame) -> DataFrame:
