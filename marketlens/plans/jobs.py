@@ -25,7 +25,9 @@ def clean_tables(t: MarketTables) -> dict[str, DataFrame]:
         "customers": C.clean_customers(t.customers),
         "items": C.clean_order_items(t.items),
         "payments": C.clean_payments(t.payments),
-        "reviews": C.clean_reviews(t.reviews, t.orders),
+        "reviews": C.clean_reviews(t.reviews, t.orders).select(
+            "review_id", "order_id", "review_score", F.lit(None).cast("string").alias("review_comment_title"),
+            "review_comment_message", "review_creation_date", "review_answer_timestamp"),
         "products": C.clean_products(t.products),
         "sellers": t.sellers,
         "geolocation": C.validated_geolocation(t.geolocation, t.cities).select(*C.GEO_COLUMNS).distinct(),
