@@ -99,20 +99,29 @@ def repeat_order_gaps(orders: DataFrame, customers: DataFrame, buyers: DataFrame
     """Every order of a repeat buyer with the previous purchase time and calendar-day gap.
 
     The first order of a person gets -1. Orders are ordered by purchase time,
-    then ``order_id``. The window partitions by person; a person's orders are
-    few, and Spark's window buffer spills to disk should one person hold many.
+    then ``order_id``. The previous order is found in two levels so that no
+    task holds all orders of one person: within (person, purchase day), and
+    for a day's first order, the last order of the person's previous day,
+    taken from a per-(person, day) table whose size per person is bounded by
+    the number of days, not the number of orders.
     """
     repeaters = buyers.filter(F.col("is_repeat_buyer") == 1).select("customer_unique_id")
     rows = (orders.select("order_id", "customer_id", "order_purchase_timestamp")
             .join(customer_people(customers), "customer_id")
-            .join(repeaters, "customer_unique_id", "left_semi"))
-    w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
-    prev = F.lag("order_purchase_timestamp").over(w)
-    first = F.row_number().over(w) == 1
-    gap = F.when(first, F.lit(-1)).otherwise(
-        F.datediff(F.to_date("order_purchase_timestamp"), F.to_date(prev)))
-    return rows.select("customer_unique_id", "order_id", "order_purchase_timestamp",
-                       prev.alias("prev_order_date"), gap.cast("int").alias("days_since_last_order"))
+            .join(repeaters, "customer_unique_id", "left_semi")
+            .withColumn("_day", F.to_date("order_purchase_timestamp")))
+    in_day = Window.partitionBy("customer_unique_id", "_day").orderBy("order_purchase_timestamp", "order_id")
+    rows = rows.withColumn("_prev_in_day", F.lag("order_purchase_timestamp").over(in_day))
+    day_last = rows.groupBy("customer_unique_id", "_day").agg(
+        F.max(F.struct("order_purchase_timestamp", "order_id")).alias("_last"))
+    by_day = Window.partitionBy("customer_unique_id").orderBy("_day")
+    day_prev = day_last.select("customer_unique_id", "_day",
+                               F.lag(F.col("_last.order_purchase_timestamp")).over(by_day).alias("_prev_day_last"))
+    prev = F.coalesce(F.col("_prev_in_day"), F.col("_prev_day_last"))
+    gap = F.when(prev.isNull(), F.lit(-1)).otherwise(F.datediff(F.col("_day"), F.to_date(prev)))
+    return (rows.join(day_prev, ["customer_unique_id", "_day"])
+            .select("customer_unique_id", "order_id", "order_purchase_timestamp",
+                    prev.alias("prev_order_date"), gap.cast("int").alias("days_since_last_order")))
 
 
 # Histogram bins of days between orders: left-closed edges and their labels.

@@ -130,7 +130,8 @@ def delivery_distance(orders: DataFrame, items: DataFrame, customers: DataFrame,
     tables; the one very large seller is harmless because adaptive execution
     broadcasts the seller table or splits its skewed partition.
     """
-    centroids = zip_centroids(geo)
+    # One row per zip prefix (a bounded key space), stored once and read by both lookups.
+    centroids = materialize(zip_centroids(geo))
     cust = customers.select("customer_id", "customer_zip_code_prefix").distinct()
     base = (items.select("order_id", "seller_id")
             .join(orders.select("order_id", "customer_id"), "order_id", "left")
@@ -348,12 +349,13 @@ def customer_people(customers: DataFrame) -> DataFrame:
 def order_item_totals(items: DataFrame) -> DataFrame:
     """Per order: sum of item prices (repeated item rows once), freight excluded.
 
-    Items are hash-partitioned by ``order_id`` once; the duplicate removal and
-    the per-order sum both reuse that partitioning, so only one shuffle runs.
+    Duplicates are removed on whole rows (partial de-duplication before the
+    shuffle) and the per-order sum is a partial aggregate too, so even an
+    order holding a large share of all items is spread over many tasks.
     """
     return (items.select("order_id", "order_item_id", "product_id", "seller_id",
                          "shipping_limit_date", "price", "freight_value")
-            .repartition("order_id").distinct()
+            .distinct()
             .groupBy("order_id").agg(F.sum("price").alias("order_value"),
                                      F.count(F.lit(1)).alias("item_rows")))
 
