@@ -367,6 +367,46 @@ def approx_buyers_by_state(customers: DataFrame, relative_sd: float = 0.02) -> D
         F.count_distinct("customer_unique_id").alias("exact_people"))
 
 
+def late_delivery_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: delivered orders, those later than the estimate, their share
+    and the mean whole days late among the late ones.
+
+    Orders need status ``delivered`` and both the delivery and the estimated
+    date; states are taken as stored from the customer record (null its own
+    group). A partial aggregate by state, so a dominant state costs nothing extra.
+    """
+    states = customers.select("customer_id", "customer_state").distinct()
+    delivered = orders.filter((F.col("order_status") == "delivered")
+                              & F.col("order_delivered_customer_date").isNotNull()
+                              & F.col("order_estimated_delivery_date").isNotNull())
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    days_late = whole_days_between("order_estimated_delivery_date", "order_delivered_customer_date")
+    return (delivered.join(states, "customer_id")
+            .groupBy("customer_state")
+            .agg(F.count(F.lit(1)).alias("orders"), F.count(F.when(late, 1)).alias("late_orders"),
+                 F.avg(F.when(late, days_late)).alias("avg_days_late"))
+            .select("customer_state", "orders", "late_orders",
+                    safe_ratio("late_orders", "orders").alias("late_share"), "avg_days_late"))
+
+
+def payment_type_repeat_share(payments: DataFrame, orders: DataFrame, customers: DataFrame,
+                              buyers: DataFrame) -> DataFrame:
+    """Per payment type: payment rows of persons with a repeat flag, those of repeat buyers, share.
+
+    Raw payment rows (repeated rows count each time) are joined to their order,
+    customer record and person; persons without an order with items have no
+    flag and are left out. A null type is its own group.
+    """
+    joined = (payments.select("order_id", "payment_type")
+              .join(orders.select("order_id", "customer_id"), "order_id")
+              .join(customer_people(customers), "customer_id")
+              .join(buyers.select("customer_unique_id", "is_repeat_buyer"), "customer_unique_id"))
+    return (joined.groupBy("payment_type")
+            .agg(F.count(F.lit(1)).alias("payment_rows"),
+                 F.sum("is_repeat_buyer").cast("long").alias("repeat_rows"))
+            .withColumn("repeat_share", safe_ratio("repeat_rows", "payment_rows")))
+
+
 def order_delivery_days(orders: DataFrame) -> DataFrame:
     """Delivered orders with customer id and whole delivery days (null when a time is missing)."""
     return (orders.filter(F.col("order_status") == "delivered")
@@ -555,3 +595,28 @@ LEFT JOIN sellers s ON d.seller_id = s.seller_id
 LEFT JOIN t ON d.order_id = t.order_id
 GROUP BY cs.customer_state, s.seller_state
 """
+
+LATE_DELIVERY_RATE_BY_STATE_SQL = """
+WITH cs AS (SELECT DISTINCT customer_id, customer_state FROM shoppers),
+d AS (SELECT o.*, cs.customer_state,
+             o.order_delivered_customer_date > o.order_estimated_delivery_date AS late,
+             CAST(round(CAST(date_diff('second', o.order_estimated_delivery_date, o.order_delivered_customer_date)
+                             AS DECIMAL(20,0)) / 86400, 0) AS DOUBLE) AS days_late
+      FROM market_orders o JOIN cs ON o.customer_id = cs.customer_id
+      WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
+        AND o.order_estimated_delivery_date IS NOT NULL)
+SELECT customer_state, COUNT(*) AS orders, COUNT(CASE WHEN late THEN 1 END) AS late_orders,
+       CAST(COUNT(CASE WHEN late THEN 1 END) AS DOUBLE) / COUNT(*) AS late_share,
+       avg(CASE WHEN late THEN days_late END) AS avg_days_late
+FROM d GROUP BY customer_state
+"""
+
+PAYMENT_TYPE_REPEAT_SHARE_SQL = f"""
+WITH b AS ({REPEAT_BUYERS_SQL}), p AS ({PEOPLE_SQL})
+SELECT pay.payment_type, COUNT(*) AS payment_rows, CAST(SUM(b.is_repeat_buyer) AS BIGINT) AS repeat_rows,
+       CAST(SUM(b.is_repeat_buyer) AS DOUBLE) / COUNT(*) AS repeat_share
+FROM order_payments pay JOIN market_orders o ON pay.order_id = o.order_id
+JOIN p ON o.customer_id = p.customer_id
+JOIN b ON p.customer_unique_id = b.customer_unique_id
+GROUP BY pay.payment_type
+"""

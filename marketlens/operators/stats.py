@@ -53,11 +53,12 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     fences = q.select(group, "q1", "median", "q3",
                       (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
-    joined = counts.join(F.broadcast(fences), group)
+    # Per-group tables: adaptive execution broadcasts them when their measured size is small.
+    joined = counts.join(fences, group)
     whiskers = joined.groupBy(group, "q1", "median", "q3").agg(
         F.min(F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))).alias("whisker_low"),
         F.max(F.when(F.col("_v") <= F.col("_hi"), F.col("_v"))).alias("whisker_high"))
-    outliers = (counts.join(F.broadcast(whiskers.select(group, "whisker_low", "whisker_high")), group)
+    outliers = (counts.join(whiskers.select(group, "whisker_low", "whisker_high"), group)
                 .groupBy(group).agg(F.sum(F.when((F.col("_v") < F.col("whisker_low"))
                                                  | (F.col("_v") > F.col("whisker_high")), F.col("_c"))
                                           .otherwise(0)).cast("long").alias("outliers")))
@@ -90,8 +91,8 @@ def gaussian_kde(df: DataFrame, group: str, value: str, points: int = 200) -> Da
              .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
     rows = (df.filter(v.isNotNull())
             .select(F.col(group).cast("long").alias("group_key"), v.alias("_x"))
-            .join(F.broadcast(stats.select(F.col(group).cast("long").alias("group_key"),
-                                           "_n", "_h", "_min", "_max")), "group_key"))
+            .join(stats.select(F.col(group).cast("long").alias("group_key"), "_n", "_h", "_min", "_max"),
+                  "group_key"))
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict[int, tuple[np.ndarray, np.ndarray]] = {}

@@ -154,3 +154,13 @@ def state_pair_distance_summary(spark: SparkSession, tables_dir: str) -> DataFra
 
 def approx_buyers_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.approx_buyers_by_state(MarketTables(spark, tables_dir).customers)
+
+
+def late_delivery_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = MarketTables(spark, tables_dir)
+    return A.late_delivery_rate_by_state(t.orders, t.customers)
+
+
+def payment_type_repeat_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = MarketTables(spark, tables_dir)
+    return A.payment_type_repeat_share(t.payments, t.orders, t.customers, _buyers(t))

@@ -59,6 +59,8 @@ CASES = [
     (PA.seller_delivery_scorecard, AN.SELLER_DELIVERY_SCORECARD_SQL),
     (PA.late_delivery_review_impact, AN.LATE_DELIVERY_REVIEW_IMPACT_SQL),
     (PA.monthly_repeat_cohort, AN.MONTHLY_REPEAT_COHORT_SQL),
+    (PA.late_delivery_rate_by_state, AN.LATE_DELIVERY_RATE_BY_STATE_SQL),
+    (PA.payment_type_repeat_share, AN.PAYMENT_TYPE_REPEAT_SHARE_SQL),
     (PE.voucher_rule_scores, EV.VOUCHER_RULE_SCORES_SQL),
     (PE.confusion_matrix, EV.CONFUSION_MATRIX_SQL),
     (PE.accuracy_by_split, EV.ACCURACY_BY_SPLIT_SQL),
