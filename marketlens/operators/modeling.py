@@ -184,6 +184,22 @@ def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
 
 
+def _fit_search(cv: CrossValidator, train: DataFrame, attempts: int = 2):
+    """Fit a seeded cross-validated search, retrying once after a failed attempt.
+
+    Candidate fits run in parallel threads; a failure in one attempt (for
+    example a lost executor or a race between concurrent query submissions)
+    is retried once. The search is seeded, so a retry gives the same models.
+    """
+    for attempt in range(1, attempts + 1):
+        try:
+            return cv.fit(train)
+        except Exception:
+            if attempt == attempts:
+                raise
+    raise RuntimeError("unreachable")
+
+
 def forest_grid(rf: RandomForestClassifier, num_trees=(100, 200, 500), max_depth=(10, 20, 30),
                 min_instances=(1, 2, 4)):
     return (ParamGridBuilder().addGrid(rf.numTrees, list(num_trees)).addGrid(rf.maxDepth, list(max_depth))
@@ -209,7 +225,7 @@ def tune_random_forest(spark: SparkSession, train: DataFrame, features: list[str
     cv = CrossValidator(estimator=Pipeline(stages=[_assembler(features), rf]), estimatorParamMaps=maps,
                         evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"),
                         numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
-    fitted = cv.fit(train)
+    fitted = _fit_search(cv, train)
     metrics = list(fitted.avgMetrics)
     best = max(range(len(metrics)), key=lambda i: metrics[i])
     rows = [(int(m[rf.numTrees]), int(m[rf.maxDepth]), int(m[rf.minInstancesPerNode]), float(metrics[i]),
@@ -242,7 +258,7 @@ def tune_logistic(spark: SparkSession, train: DataFrame, features: list[str] | N
     cv = CrossValidator(estimator=Pipeline(stages=[_assembler(features), lr]), estimatorParamMaps=maps,
                         evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=parallelism,
                         seed=seed)
-    fitted = cv.fit(train)
+    fitted = _fit_search(cv, train)
     metrics = list(fitted.avgMetrics)
     best = max(range(len(metrics)), key=lambda i: metrics[i])
     rows = [(c, mix, float(metrics[i]), i == best) for i, (c, mix) in enumerate(pairs)]
