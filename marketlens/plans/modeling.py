@@ -17,7 +17,7 @@ from marketlens.operators import features as FE
 from marketlens.operators import modeling as M
 from marketlens.operators.stats import correlation_with, dense_correlation_matrix, roc_auc
 from marketlens.session import ensure_checkpoint_dir
-from marketlens.sources.sinks import _path_exists, new_run_id, write_table
+from marketlens.sources.sinks import _path_exists, load_model, new_run_id, persist_model, write_table
 from marketlens.sources.tables import MarketTables
 
 TARGET_CORRELATION_COLUMNS = ["delivery_speed_flag", "delivery_distance_in_km", "high_installment_flag",
@@ -153,7 +153,7 @@ def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     if _path_exists(spark, f"{path}/_SUCCESS") and list_runs_plain(spark, _model_dir(spark, tables_dir, "random_forest")):
         return spark.read.parquet(path)
     model, table = M.tune_random_forest(spark, training_rows(spark, tables_dir))
-    model.write().save(f"{_model_dir(spark, tables_dir, 'random_forest')}/{new_run_id(spark)}")
+    persist_model(model, _model_dir(spark, tables_dir, "random_forest"), new_run_id(spark))
     return write_table(table, path)
 
 
@@ -163,7 +163,7 @@ def tune_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     if _path_exists(spark, f"{path}/_SUCCESS") and list_runs_plain(spark, _model_dir(spark, tables_dir, "logistic")):
         return spark.read.parquet(path)
     model, table = M.tune_logistic(spark, training_rows(spark, tables_dir))
-    model.write().save(f"{_model_dir(spark, tables_dir, 'logistic')}/{new_run_id(spark)}")
+    persist_model(model, _model_dir(spark, tables_dir, "logistic"), new_run_id(spark))
     return write_table(table, path)
 
 
@@ -211,15 +211,13 @@ def score_held_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persist_and_rescore_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the forest under a new run id, reload it in a new session, rescore held-out rows."""
-    from pyspark.ml import PipelineModel
-
     model = load_latest_model(spark, tables_dir, "random_forest")
     held = order_model_rows(spark, tables_dir).filter(F.col("split") != "train")
     before = M.score(model, held, ["order_id", "split"])
-    target = f"{work_dir(spark, tables_dir)}/persisted/{new_run_id(spark)}"
-    model.write().save(target)
+    persisted, run_id = f"{work_dir(spark, tables_dir)}/persisted", new_run_id(spark)
+    persist_model(model, persisted, run_id)
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(target)
+    reloaded = load_model(persisted, run_id)
     held_again = fresh.read.parquet(f"{work_dir(spark, tables_dir)}/model_rows") \
         .filter(F.col("split") != "train")
     after = M.score(reloaded, held_again, ["order_id"]).select(

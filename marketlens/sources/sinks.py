@@ -35,9 +35,20 @@ def checkpoint_parquet(df: DataFrame, path: str) -> DataFrame:
     return write_table(df, path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Overwrite a CSV table (header written and expected on read)."""
-    df.write.mode("overwrite").option("header", header).option("escape", '"').csv(path)
+def write_csv(df: DataFrame, path: str, header: bool = True, null_value: str | None = None) -> None:
+    """Overwrite a CSV table (header written and expected on read).
+
+    Spark's CSV writer trims leading and trailing spaces by default, which
+    would silently alter values such as padded city or category names; both
+    trims are switched off. An empty string and a null are both written as an
+    empty field unless ``null_value`` names a marker for nulls (read it back
+    with the same marker for an exact round trip).
+    """
+    writer = (df.write.mode("overwrite").option("header", header).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
+    writer.csv(path)
 
 
 def new_run_id(spark: SparkSession) -> str:

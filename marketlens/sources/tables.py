@@ -94,22 +94,30 @@ def read_parquet_typed(spark: SparkSession, path: str, schema: T.StructType) ->
     return conform(spark.read.parquet(path), schema)
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                   null_value: str = "") -> DataFrame:
     """Read a CSV table with a header into typed columns.
 
     With a schema the file is parsed once, without an inference pass; without
     one, types are inferred (a full extra scan, and zips lose leading zeros).
+    ``null_value`` is the text that stands for a null (an empty field by default).
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+    reader = _csv_reader(spark, null_value)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
 
 
-def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_raw(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
     """Read a CSV table with a header, every column a string."""
-    return (spark.read.option("header", True).option("multiLine", True)
-            .option("escape", '"').option("inferSchema", False).csv(path))
+    return _csv_reader(spark, null_value).option("inferSchema", False).csv(path)
+
+
+def _csv_reader(spark: SparkSession, null_value: str = ""):
+    # Quoted multi-line values (review comments) and untrimmed text.
+    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", null_value))
 
 
 @dataclass
@@ -125,6 +133,7 @@ class MarketTables:
     base_dir: str
     table_names: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_TABLE_NAMES))
     file_format: str = "parquet"
+    csv_null_value: str = ""
 
     def path(self, logical: str) -> str:
         return f"{self.base_dir.rstrip('/')}/{self.table_names[logical]}.{self.file_format}"
@@ -133,8 +142,8 @@ class MarketTables:
         schema = SCHEMAS[logical]
         if self.file_format == "csv":
             if logical == "reviews":
-                return conform(read_csv_raw(self.spark, self.path(logical)), schema)
-            return read_csv_typed(self.spark, self.path(logical), schema)
+                return conform(read_csv_raw(self.spark, self.path(logical), self.csv_null_value), schema)
+            return read_csv_typed(self.spark, self.path(logical), schema, self.csv_null_value)
         return read_parquet_typed(self.spark, self.path(logical), schema)
 
     @property
