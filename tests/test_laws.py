@@ -24,7 +24,7 @@ from compare import assert_same_rows, rows_of_duck, rows_of_spark
 
 
 def vincenty_km(lat1, lon1, lat2, lon2):
-    """Inverse geodesic on the WGS-84 ellipsoid by Vincenty's iteration (reference only)."""
+    """Inverse geodesic on the WGS-84 ellipsoid by Vincenty's iteration, as an independent check."""
     a, f = 6378137.0, 1 / 298.257223563
     b = (1 - f) * a
     if lat1 == lat2 and lon1 == lon2:
