@@ -34,15 +34,36 @@ RECOMMENDED_CONF = {
 }
 
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Initial shuffle partition count so each partition holds about ``target_bytes``.
+
+    Adaptive execution later coalesces small partitions, so erring high is
+    cheap while erring low makes tasks spill; at least 200 is kept.
+    """
+    return max(200, -(-int(input_bytes) // int(target_bytes)))
+
+
 def build_session(master: str | None = None, app_name: str = "marketlens",
-                  shuffle_partitions: int | None = None,
+                  shuffle_partitions: int | None = None, input_bytes: int | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings above."""
+    """Create (or reuse) a session with the settings above.
+
+    Give ``shuffle_partitions`` directly (a local run: about the core count)
+    or ``input_bytes``, the size of the largest table a job shuffles, to size
+    partitions for a cluster.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if shuffle_partitions is None and input_bytes:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
+        builder = builder.config("spark.sql.adaptive.advisoryPartitionSizeInBytes",
+                                 str(TARGET_PARTITION_BYTES))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra_conf or {}).items():
