@@ -120,14 +120,19 @@ def order_category_features(orders: DataFrame, customers: DataFrame, items: Data
     """One row per item of orders with complete delivery times: order features,
     the item's product and the one-hot vector of its grouped sales category.
 
-    Items are matched to their own category by (order, item number), so the
-    table grows linearly with items.
+    Items are matched to their own category by (order, item number), one row
+    per item, so the table grows linearly with items.
     """
     wide = order_features(orders, customers, items, payments, raw_reviews, sellers, geo,
                           drop_incomplete=True)
     encoded = FE.encode_categories(FE.group_long_tail_categories(items, products, translation, threshold))
-    per_item = encoded.select("order_id", "order_item_id", "product_id", "category_grouped",
-                              "category_grouped_index", "category_grouped_ohe")
+    # A repeated item row or a category with two translations gives an item
+    # several encoded rows; keep one, the most frequent label (lowest index).
+    first = F.min(F.struct("category_grouped_index", "category_grouped", "product_id",
+                           "category_grouped_ohe")).alias("_c")
+    per_item = (encoded.groupBy("order_id", "order_item_id").agg(first)
+                .select("order_id", "order_item_id", "_c.product_id", "_c.category_grouped",
+                        "_c.category_grouped_index", "_c.category_grouped_ohe"))
     return wide.join(per_item, "order_id")
 
 

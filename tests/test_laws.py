@@ -196,3 +196,38 @@ def test_small_forest_search_beats_chance_and_reloads(spark, sf_dir):
     a = sorted(r.probability for r in scored.collect())
     b = sorted(r.probability for r in again.collect())
     assert np.allclose(a, b, rtol=0, atol=1e-12)
+
+
+def test_feature_tables_are_linear_in_the_data(spark, sf_dir):
+    wide = PM.build_order_features(spark, sf_dir)
+    assert wide.count() == wide.select("order_id").distinct().count()
+    per_item = PM.build_order_category_features(spark, sf_dir)
+    assert per_item.count() == per_item.select("order_id", "order_item_id").distinct().count()
+    model = PM.model_table(spark, sf_dir)
+    assert model.columns == ["order_id", "customer_unique_id", *M.MODEL_FEATURES, M.LABEL]
+
+
+def test_one_hot_expansion_and_assembly(spark, sf_dir):
+    expanded = PM.expand_one_hot(spark, sf_dir)
+    ohe = [c for c in expanded.columns if c.startswith("category_ohe_")]
+    assert ohe and all(abs(sum(r[c] for c in ohe) - 1.0) < 1e-12 for r in expanded.select(*ohe).collect())
+    assembled = PM.assemble_features(spark, sf_dir)
+    widths = {r.features.size for r in assembled.select("features").collect()}
+    assert widths == {len(M.ASSEMBLED_NUMERIC) + len(ohe)}
+
+
+def test_correlations_match_numpy(spark, sf_dir):
+    wide = PM.build_order_category_features(spark, sf_dir)
+    cols = PM.TARGET_CORRELATION_COLUMNS
+    data = [[None if r[c] is None else float(r[c]) for c in cols] for r in wide.select(*cols).collect()]
+    got = {r.feature: r.correlation for r in PM.target_correlation(spark, sf_dir).collect()}
+    for i, c in enumerate(cols):
+        pairs = np.array([(row[i], row[-1]) for row in data if row[i] is not None and row[-1] is not None])
+        if pairs[:, 0].std() == 0:
+            assert got[c] is None
+        else:
+            assert got[c] == pytest.approx(np.corrcoef(pairs[:, 0], pairs[:, 1])[0, 1], abs=1e-9)
+    matrix = {(r.row_feature, r.column_feature): r.correlation
+              for r in PM.feature_correlation_matrix(spark, sf_dir).collect()}
+    assert matrix[(M.LABEL, M.LABEL)] == pytest.approx(1.0)
+    assert all(v is None or abs(v - matrix[(b, a)]) < 1e-12 for (a, b), v in matrix.items())
