@@ -65,6 +65,9 @@ CASES = [
     (PE.confusion_matrix, EV.CONFUSION_MATRIX_SQL),
     (PE.accuracy_by_split, EV.ACCURACY_BY_SPLIT_SQL),
     (PE.roc_auc, EV.ROC_AUC_SQL),
+    (PE.classification_report, EV.CLASSIFICATION_REPORT_SQL),
+    (PE.report_model_evaluation, EV.REPORT_MODEL_EVALUATION_SQL),
+    (PE.versioned_confusion_report, EV.VERSIONED_CONFUSION_REPORT_SQL),
 ]
 
 
