@@ -407,6 +407,55 @@ def payment_type_repeat_share(payments: DataFrame, orders: DataFrame, customers:
             .withColumn("repeat_share", safe_ratio("repeat_rows", "payment_rows")))
 
 
+def category_repeat_rate(orders: DataFrame, customers: DataFrame, translated: DataFrame,
+                         buyers: DataFrame) -> DataFrame:
+    """Per English category: persons whose first order contains it, and the share who buy again.
+
+    A person's first order is the earliest purchase (ties by ``order_id``)
+    among their orders with items; ``translated`` gives the categories of each
+    order (a null English name is its own category). The first order is a
+    ``min`` over a struct, a partial aggregate per person.
+    """
+    with_items = translated.select("order_id").distinct()
+    firsts = (orders.select("order_id", "customer_id", "order_purchase_timestamp")
+              .join(with_items, "order_id", "left_semi")
+              .join(customer_people(customers), "customer_id")
+              .groupBy("customer_unique_id")
+              .agg(F.min(F.struct("order_purchase_timestamp", "order_id")).alias("_f"))
+              .select("customer_unique_id", F.col("_f.order_id").alias("order_id")))
+    cats = translated.select("order_id", "product_category_name_english").distinct()
+    return (firsts.join(cats, "order_id")
+            .join(buyers.select("customer_unique_id", "is_repeat_buyer"), "customer_unique_id")
+            .groupBy("product_category_name_english")
+            .agg(F.count(F.lit(1)).alias("first_buyers"),
+                 F.sum("is_repeat_buyer").cast("long").alias("repeat_buyers"))
+            .withColumn("repeat_rate", safe_ratio("repeat_buyers", "first_buyers")))
+
+
+def delivery_promise_accuracy(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller state and purchase month: delivered orders, mean signed days from the
+    estimated to the actual delivery (negative is early) and the share delivered late.
+
+    An order counts once for every seller state among its items; orders need
+    status ``delivered`` and both dates.
+    """
+    states = (items.select("order_id", "seller_id").distinct()
+              .join(sellers.select("seller_id", "seller_state"), "seller_id")
+              .select("order_id", "seller_state").distinct())
+    delivered = orders.filter((F.col("order_status") == "delivered")
+                              & F.col("order_delivered_customer_date").isNotNull()
+                              & F.col("order_estimated_delivery_date").isNotNull())
+    late = F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date")
+    rows = delivered.select(
+        "order_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("purchase_month"),
+        whole_days_between("order_estimated_delivery_date", "order_delivered_customer_date").alias("_d"),
+        late.alias("_late"))
+    return (rows.join(states, "order_id")
+            .groupBy("seller_state", "purchase_month")
+            .agg(F.count(F.lit(1)).alias("orders"), F.avg("_d").alias("avg_days_vs_estimate"),
+                 F.avg(F.when(F.col("_late"), 1.0).otherwise(0.0)).alias("late_share")))
+
+
 def order_delivery_days(orders: DataFrame) -> DataFrame:
     """Delivered orders with customer id and whole delivery days (null when a time is missing)."""
     return (orders.filter(F.col("order_status") == "delivered")
@@ -620,3 +669,35 @@ JOIN p ON o.customer_id = p.customer_id
 JOIN b ON p.customer_unique_id = b.customer_unique_id
 GROUP BY pay.payment_type
 """
+
+CATEGORY_REPEAT_RATE_SQL = f"""
+WITH b AS ({REPEAT_BUYERS_SQL}), p AS ({PEOPLE_SQL}), t AS ({TRANSLATE_CATEGORIES_SQL}),
+f AS (SELECT p.customer_unique_id,
+             arg_min(o.order_id, (o.order_purchase_timestamp, o.order_id)) AS order_id
+      FROM market_orders o JOIN p ON o.customer_id = p.customer_id
+      WHERE o.order_id IN (SELECT order_id FROM t)
+      GROUP BY p.customer_unique_id),
+c AS (SELECT DISTINCT order_id, product_category_name_english FROM t)
+SELECT c.product_category_name_english, COUNT(*) AS first_buyers,
+       CAST(SUM(b.is_repeat_buyer) AS BIGINT) AS repeat_buyers,
+       CAST(SUM(b.is_repeat_buyer) AS DOUBLE) / COUNT(*) AS repeat_rate
+FROM f JOIN c ON f.order_id = c.order_id JOIN b ON f.customer_unique_id = b.customer_unique_id
+GROUP BY c.product_category_name_english
+"""
+
+DELIVERY_PROMISE_ACCURACY_SQL = """
+WITH st AS (SELECT DISTINCT i.order_id, s.seller_state
+            FROM (SELECT DISTINCT order_id, seller_id FROM order_items) i
+            JOIN sellers s ON i.seller_id = s.seller_id),
+d AS (SELECT order_id, CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS purchase_month,
+             CAST(round(CAST(date_diff('second', order_estimated_delivery_date, order_delivered_customer_date)
+                             AS DECIMAL(20,0)) / 86400, 0) AS DOUBLE) AS dd,
+             order_delivered_customer_date > order_estimated_delivery_date AS late
+      FROM market_orders
+      WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+        AND order_estimated_delivery_date IS NOT NULL)
+SELECT st.seller_state, d.purchase_month, COUNT(*) AS orders, avg(d.dd) AS avg_days_vs_estimate,
+       avg(CASE WHEN d.late THEN 1.0 ELSE 0.0 END) AS late_share
+FROM d JOIN st ON d.order_id = st.order_id
+GROUP BY st.seller_state, d.purchase_month
+"""

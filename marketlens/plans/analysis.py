@@ -164,3 +164,14 @@ def late_delivery_rate_by_state(spark: SparkSession, tables_dir: str) -> DataFra
 def payment_type_repeat_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = MarketTables(spark, tables_dir)
     return A.payment_type_repeat_share(t.payments, t.orders, t.customers, _buyers(t))
+
+
+def category_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = MarketTables(spark, tables_dir)
+    translated = FE.translate_categories(t.items, t.products, t.translation)
+    return A.category_repeat_rate(t.orders, t.customers, translated, _buyers(t))
+
+
+def delivery_promise_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = MarketTables(spark, tables_dir)
+    return A.delivery_promise_accuracy(t.orders, t.items, t.sellers)

@@ -61,6 +61,8 @@ CASES = [
     (PA.monthly_repeat_cohort, AN.MONTHLY_REPEAT_COHORT_SQL),
     (PA.late_delivery_rate_by_state, AN.LATE_DELIVERY_RATE_BY_STATE_SQL),
     (PA.payment_type_repeat_share, AN.PAYMENT_TYPE_REPEAT_SHARE_SQL),
+    (PA.category_repeat_rate, AN.CATEGORY_REPEAT_RATE_SQL),
+    (PA.delivery_promise_accuracy, AN.DELIVERY_PROMISE_ACCURACY_SQL),
     (PE.voucher_rule_scores, EV.VOUCHER_RULE_SCORES_SQL),
     (PE.confusion_matrix, EV.CONFUSION_MATRIX_SQL),
     (PE.accuracy_by_split, EV.ACCURACY_BY_SPLIT_SQL),
