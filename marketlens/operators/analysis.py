@@ -318,6 +318,28 @@ def seller_delivery_scorecard(items: DataFrame, orders: DataFrame, reviews: Data
             .select("seller_id", "orders", "items", "revenue", "late_orders", "avg_review_score"))
 
 
+def seller_concentration(scorecard: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` sellers with the most revenue and their shares of all items,
+    revenue and late orders, with the running revenue share.
+
+    Totals are a one-row aggregate; the ranking is ``orderBy().limit(k)``,
+    which Spark runs as a per-partition top-k and a small merge, never a sort
+    of all sellers in one task. Ties go by seller id.
+    """
+    totals = scorecard.agg(F.sum("items").alias("_items"), F.sum("revenue").alias("_revenue"),
+                           F.sum("late_orders").alias("_late"))
+    top = scorecard.orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id").asc()).limit(k)
+    ranked = top.crossJoin(F.broadcast(totals))
+    order = Window.orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id").asc())
+    running = F.sum("revenue").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ranked.select(
+        F.row_number().over(order).cast("int").alias("rank"), "seller_id", "items", "revenue", "late_orders",
+        safe_ratio("items", "_items").alias("item_share"),
+        safe_ratio("revenue", "_revenue").alias("revenue_share"),
+        safe_ratio("late_orders", "_late").alias("late_share"),
+        safe_ratio(running, "_revenue").alias("cumulative_revenue_share"))
+
+
 def late_delivery_review_impact(orders: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review count, mean and share of low scores for late versus on-time orders."""
     delivered = orders.filter((F.col("order_status") == "delivered")
@@ -701,3 +723,16 @@ SELECT st.seller_state, d.purchase_month, COUNT(*) AS orders, avg(d.dd) AS avg_d
 FROM d JOIN st ON d.order_id = st.order_id
 GROUP BY st.seller_state, d.purchase_month
 """
+
+SELLER_CONCENTRATION_SQL = f"""
+WITH sc AS ({SELLER_DELIVERY_SCORECARD_SQL}),
+tot AS (SELECT SUM(items) AS ti, SUM(revenue) AS tr, SUM(late_orders) AS tl FROM sc),
+r AS (SELECT *, row_number() OVER (ORDER BY revenue DESC NULLS LAST, seller_id ASC) AS rk FROM sc)
+SELECT CAST(rk AS INTEGER) AS rank, seller_id, items, revenue, late_orders,
+       CAST(items AS DOUBLE) / NULLIF(ti, 0) AS item_share,
+       CAST(revenue AS DOUBLE) / NULLIF(CAST(tr AS DOUBLE), 0) AS revenue_share,
+       CAST(late_orders AS DOUBLE) / NULLIF(tl, 0) AS late_share,
+       CAST(SUM(revenue) OVER (ORDER BY rk ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         / NULLIF(CAST(tr AS DOUBLE), 0) AS cumulative_revenue_share
+FROM r, tot WHERE rk <= 10
+"""

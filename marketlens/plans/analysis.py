@@ -175,3 +175,7 @@ def category_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_promise_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = MarketTables(spark, tables_dir)
     return A.delivery_promise_accuracy(t.orders, t.items, t.sellers)
+
+
+def seller_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return A.seller_concentration(seller_delivery_scorecard(spark, tables_dir))

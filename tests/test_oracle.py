@@ -63,6 +63,7 @@ CASES = [
     (PA.payment_type_repeat_share, AN.PAYMENT_TYPE_REPEAT_SHARE_SQL),
     (PA.category_repeat_rate, AN.CATEGORY_REPEAT_RATE_SQL),
     (PA.delivery_promise_accuracy, AN.DELIVERY_PROMISE_ACCURACY_SQL),
+    (PA.seller_concentration, AN.SELLER_CONCENTRATION_SQL),
     (PE.voucher_rule_scores, EV.VOUCHER_RULE_SCORES_SQL),
     (PE.confusion_matrix, EV.CONFUSION_MATRIX_SQL),
     (PE.accuracy_by_split, EV.ACCURACY_BY_SPLIT_SQL),
