@@ -14,7 +14,13 @@ from marketlens.operators import cleaning as C
 from marketlens.operators import evaluation as E
 from marketlens.operators.stats import roc_auc
 from marketlens.plans import modeling as PM
-from marketlens.sources.sinks import _path_exists, new_run_id, write_table, write_versioned_report
+from marketlens.sources.sinks import (
+    latest_complete,
+    new_attempt,
+    new_run_id,
+    write_table,
+    write_versioned_report,
+)
 from marketlens.sources.tables import DEFAULT_TABLE_NAMES, MarketTables
 
 
@@ -46,28 +52,42 @@ def audits(t: MarketTables) -> dict[str, DataFrame]:
     }
 
 
-def clean_marketplace_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write every cleaned table and audit under ``out_dir``; list them with row counts.
+AUDIT_NAMES = ["audit_sellers", "audit_products", "audit_zero_prices", "audit_missing_delivery_days"]
 
-    Cleaned tables keep the raw folder layout (same table names), so any job
-    of this package can read the cleaned folder in place of the raw one.
+
+def run_cleaning(spark: SparkSession, tables_dir: str, root: str | None = None) -> str:
+    """Clean every table into a new attempt folder under ``root``; return the completed folder.
+
+    The folder keeps the raw layout (same table names) plus ``audits/``. If an
+    earlier attempt completed, it is reused; half-written attempts are ignored.
     """
+    root = root or f"{PM.work_dir(spark, tables_dir)}/clean"
+    markers = ([f"{name}.parquet/_SUCCESS" for name in DEFAULT_TABLE_NAMES.values()]
+               + [f"audits/{name}.parquet/_SUCCESS" for name in AUDIT_NAMES])
+    done = latest_complete(spark, root, markers)
+    if done:
+        return done
     t = MarketTables(spark, tables_dir)
-    out_dir = out_dir or f"{PM.work_dir(spark, tables_dir)}/clean"
-    summary = []
+    attempt = new_attempt(spark, root)
     for logical, df in clean_tables(t).items():
-        path = f"{out_dir}/{DEFAULT_TABLE_NAMES[logical]}.parquet"
-        if not _path_exists(spark, f"{path}/_SUCCESS"):
-            write_table(df, path)
-        summary.append((DEFAULT_TABLE_NAMES[logical], "cleaned", path))
+        write_table(df, f"{attempt}/{DEFAULT_TABLE_NAMES[logical]}.parquet")
     for name, df in audits(t).items():
-        path = f"{out_dir}/audits/{name}.parquet"
-        if not _path_exists(spark, f"{path}/_SUCCESS"):
-            write_table(df, path)
-        summary.append((name, "audit", path))
+        write_table(df, f"{attempt}/audits/{name}.parquet")
+    return attempt
+
+
+def clean_marketplace_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every cleaned table and audit; list them with their paths and row counts.
+
+    Cleaned tables keep the raw folder layout (same table names), so any job
+    of this package can read the cleaned folder in place of the raw one.
+    """
+    folder = run_cleaning(spark, tables_dir, out_dir)
+    summary = [(name, "cleaned", f"{folder}/{name}.parquet") for name in DEFAULT_TABLE_NAMES.values()]
+    summary += [(name, "audit", f"{folder}/audits/{name}.parquet") for name in AUDIT_NAMES]
     listing = spark.createDataFrame(summary, "table string, kind string, path string")
     counts = None
-    for name, kind, path in summary:
+    for name, _, path in summary:
         c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table"), "rows")
         counts = c if counts is None else counts.unionByName(c)
@@ -91,11 +111,10 @@ def report_models(spark: SparkSession, scored: DataFrame, report_dir: str, run_i
 
 def end_to_end_repeat_buyer_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean, build features, train both models and report them, stage by stage."""
-    clean_dir = f"{PM.work_dir(spark, tables_dir)}/clean"
-    clean_marketplace_tables(spark, tables_dir, clean_dir)
+    clean_dir = run_cleaning(spark, tables_dir)
     PM.build_order_features(spark, clean_dir)
     scored = PM.train_repeat_buyer_models(spark, clean_dir)
-    scored = write_table(scored, f"{PM.work_dir(spark, clean_dir)}/scored")
+    scored = write_table(scored, new_attempt(spark, f"{PM.work_dir(spark, clean_dir)}/scored"))
     report_dir = f"{PM.work_dir(spark, clean_dir)}/reports"
     return report_models(spark, scored, report_dir, new_run_id(spark))
 

@@ -17,7 +17,15 @@ from marketlens.operators import features as FE
 from marketlens.operators import modeling as M
 from marketlens.operators.stats import correlation_with, dense_correlation_matrix, roc_auc
 from marketlens.session import ensure_checkpoint_dir
-from marketlens.sources.sinks import _path_exists, load_model, new_run_id, persist_model, write_table
+from marketlens.sources.sinks import (
+    _path_exists,
+    latest_complete,
+    load_model,
+    new_attempt,
+    new_run_id,
+    persist_model,
+    write_table,
+)
 from marketlens.sources.tables import MarketTables
 
 TARGET_CORRELATION_COLUMNS = ["delivery_speed_flag", "delivery_distance_in_km", "high_installment_flag",
@@ -30,11 +38,15 @@ def work_dir(spark: SparkSession, tables_dir: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/marketlens/{key}"
 
 
-def _stage(spark: SparkSession, path: str, build) -> DataFrame:
-    """Read a completed stage's table, or build and write it."""
-    if _path_exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    return write_table(build(), path)
+def _stage(spark: SparkSession, root: str, build) -> DataFrame:
+    """Read the latest completed attempt of a stage, or build it into a new attempt folder.
+
+    A half-written attempt of an earlier run is neither read nor removed.
+    """
+    done = latest_complete(spark, root, ["_SUCCESS"])
+    if done:
+        return spark.read.parquet(done)
+    return write_table(build(), new_attempt(spark, root))
 
 
 # --------------------------------------------------------------------------- feature job
@@ -51,8 +63,8 @@ def build_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written feature table projected to six features and the label, written."""
-    build_order_features(spark, tables_dir)
-    return spark.read.parquet(f"{work_dir(spark, tables_dir)}/model_table_wide")
+    wide = build_order_features(spark, tables_dir)
+    return _stage(spark, f"{work_dir(spark, tables_dir)}/model_table_wide", lambda: M.model_table(wide))
 
 
 def build_order_category_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,22 +161,24 @@ def _search_table(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 def tune_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forest grid search; the refitted best model is saved under a new run id."""
-    path = _search_table(spark, tables_dir, "random_forest")
-    if _path_exists(spark, f"{path}/_SUCCESS") and list_runs_plain(spark, _model_dir(spark, tables_dir, "random_forest")):
-        return spark.read.parquet(path)
+    root = _search_table(spark, tables_dir, "random_forest")
+    done = latest_complete(spark, root, ["_SUCCESS"])
+    if done and list_runs_plain(spark, _model_dir(spark, tables_dir, "random_forest")):
+        return spark.read.parquet(done)
     model, table = M.tune_random_forest(spark, training_rows(spark, tables_dir))
     persist_model(model, _model_dir(spark, tables_dir, "random_forest"), new_run_id(spark))
-    return write_table(table, path)
+    return write_table(table, new_attempt(spark, root))
 
 
 def tune_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logistic grid search; the refitted best model is saved under a new run id."""
-    path = _search_table(spark, tables_dir, "logistic")
-    if _path_exists(spark, f"{path}/_SUCCESS") and list_runs_plain(spark, _model_dir(spark, tables_dir, "logistic")):
-        return spark.read.parquet(path)
+    root = _search_table(spark, tables_dir, "logistic")
+    done = latest_complete(spark, root, ["_SUCCESS"])
+    if done and list_runs_plain(spark, _model_dir(spark, tables_dir, "logistic")):
+        return spark.read.parquet(done)
     model, table = M.tune_logistic(spark, training_rows(spark, tables_dir))
     persist_model(model, _model_dir(spark, tables_dir, "logistic"), new_run_id(spark))
-    return write_table(table, path)
+    return write_table(table, new_attempt(spark, root))
 
 
 def list_runs_plain(spark: SparkSession, path: str) -> list[str]:
@@ -218,8 +232,8 @@ def persist_and_rescore_model(spark: SparkSession, tables_dir: str) -> DataFrame
     persist_model(model, persisted, run_id)
     fresh = spark.newSession()
     reloaded = load_model(persisted, run_id)
-    held_again = fresh.read.parquet(f"{work_dir(spark, tables_dir)}/model_rows") \
-        .filter(F.col("split") != "train")
+    held_again = fresh.read.parquet(latest_complete(spark, f"{work_dir(spark, tables_dir)}/model_rows",
+                                                    ["_SUCCESS"])).filter(F.col("split") != "train")
     after = M.score(reloaded, held_again, ["order_id"]).select(
         "order_id", F.col("probability").alias("reloaded_probability"),
         F.col("prediction").alias("reloaded_prediction"))

@@ -7,6 +7,7 @@ chooses; nothing is collected to the driver.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +18,12 @@ RUN_ID_PATTERN = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}\.\d{2}\.\d{2}\.\d{3}Z$")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
+                mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back.
 
     Reading back cuts the lineage: later stages start from the written files,
     so a lost executor re-reads them instead of recomputing upstream joins.
+    An existing path is refused unless the caller asks for another ``mode``.
     """
     writer = df.write.mode(mode)
     if partition_by:
@@ -35,7 +37,8 @@ def checkpoint_parquet(df: DataFrame, path: str) -> DataFrame:
     return write_table(df, path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True, null_value: str | None = None) -> None:
+def write_csv(df: DataFrame, path: str, header: bool = True, null_value: str | None = None,
+              mode: str = "errorifexists") -> None:
     """Overwrite a CSV table (header written and expected on read).
 
     Spark's CSV writer trims leading and trailing spaces by default, which
@@ -44,13 +47,40 @@ def write_csv(df: DataFrame, path: str, header: bool = True, null_value: str | N
     empty field unless ``null_value`` names a marker for nulls (read it back
     with the same marker for an exact round trip).
     """
-    writer = (df.write.mode("overwrite").option("header", header).option("escape", '"')
+    writer = (df.write.mode(mode).option("header", header).option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(path)
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    if not _path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory())
+
+
+def new_attempt(spark: SparkSession, root: str) -> str:
+    """A fresh, time-ordered sub-folder of ``root`` for one attempt at a stage."""
+    return f"{root.rstrip('/')}/{new_run_id(spark)}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_complete(spark: SparkSession, root: str, markers: list[str]) -> str | None:
+    """The newest attempt under ``root`` in which every marker file exists.
+
+    Attempts that stopped half-way are skipped and left as they are.
+    """
+    for name in reversed(list_dirs(spark, root)):
+        base = f"{root.rstrip('/')}/{name}"
+        if all(_path_exists(spark, f"{base}/{m}") for m in markers):
+            return base
+    return None
+
+
 def new_run_id(spark: SparkSession) -> str:
     """A run identifier from the current time, e.g. 2024-01-02T00.00.00.000Z."""
     value = spark.range(1).select(
