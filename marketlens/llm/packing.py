@@ -26,6 +26,8 @@ from marketlens.llm.word_ids import word_ids
 from marketlens.session import scratch_path
 
 CAPACITY = 1024
+#: Tasks that number the pieces of one length, at most.
+RANK_BUCKETS = 64
 RUN_SCHEMA = ("run_length long, first_rank long, n_pieces long, per_sequence long, "
               "first_sequence long, first_offset long")
 
@@ -108,7 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
     # At most one row per length, 1 to capacity.
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = spark.createDataFrame(place_classes(counts, capacity), RUN_SCHEMA)
-    ranked = number_within(pieces, "length", ["doc_id", "piece"], "rank")
+    ranked = number_within(pieces, "length", ["doc_id", "piece"], "rank", RANK_BUCKETS)
     after = F.col("rank") - F.col("first_rank")
     return (ranked.join(F.broadcast(runs), (F.col("length") == F.col("run_length"))
                         & (after >= 0) & (after < F.col("n_pieces")))

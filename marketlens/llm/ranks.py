@@ -20,7 +20,8 @@ def number_within(df: DataFrame, group: str, order: list[str], name: str,
 
     Each group is dealt into ``buckets`` sub-groups by a hash of the ``order``
     columns. Rows are numbered in their sub-group, and the sizes of the
-    sub-groups before it (at most groups x buckets rows) are added. Rows that
+    sub-groups before it are added. Those sizes are broadcast, so the number of
+    groups must not grow with the data: groups x buckets rows at most. Rows that
     are equal in every ``order`` column get different numbers in any order.
     """
     dealt = df.withColumn("__bucket", bucket_of(*[F.col(c) for c in order], buckets=buckets))
@@ -29,7 +30,7 @@ def number_within(df: DataFrame, group: str, order: list[str], name: str,
         Window.partitionBy("__group").orderBy("__part")) - F.col("count")).alias("__before"))
     place = F.row_number().over(Window.partitionBy(group, "__bucket").orderBy(*order))
     return (dealt.withColumn("__place", place)
-            .join(before, F.col(group).eqNullSafe(F.col("__group"))
+            .join(F.broadcast(before), F.col(group).eqNullSafe(F.col("__group"))
                   & (F.col("__bucket") == F.col("__part")), "left")
             .withColumn(name, F.col("__before") + F.col("__place") - 1)
             .drop("__bucket", "__place", "__before", "__group", "__part"))
