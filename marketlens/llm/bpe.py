@@ -22,10 +22,11 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.word_ids import CUT, MAX_WORD_LENGTH, MAX_WORDS
+from marketlens.llm.word_ids import Memo, cut_at_spaces
 
 #: How byte-level vocabularies of this family cut a text before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+NO_MERGE, TOKEN = 1 << 62, (1 << 32) - 1
 
 
 def byte_names() -> dict[str, int]:
@@ -65,7 +66,8 @@ class Transducer:
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in stored["model"]["merges"]]
         names = byte_names()
         self.byte_ids = {names[c]: vocabulary[c] for c in names if c in vocabulary}
-        self.merges = {(vocabulary[a], vocabulary[b]): (rank, vocabulary[a + b])
+        # Rank of the merge above the id of what it makes.
+        self.merges = {(vocabulary[a], vocabulary[b]): rank << 32 | vocabulary[a + b]
                        for rank, (a, b) in enumerate(merges)}
         self.bytes_of = {i: bytes(names[c] for c in token) for token, i in vocabulary.items()
                          if all(c in names for c in token)}
@@ -74,26 +76,20 @@ class Transducer:
         self.added = added
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         self.lookahead = sufficient_lookahead(merges)
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.memo = Memo()
 
     def merge(self, data: bytes) -> list[int]:
-        """Apply the merge list to ``data`` as a whole."""
+        """Apply the merge list to ``data`` as a whole: the first of the lowest-ranked pairs, again and again."""
         ids, merges = [self.byte_ids[b] for b in data], self.merges
-        while len(ids) > 1:
-            found = [merges.get(pair) for pair in zip(ids, ids[1:])]
-            ranked = [f for f in found if f]
-            if not ranked:
-                break
-            best = min(ranked)
-            merged, i = [], 0
-            while i < len(ids):
-                if i < len(found) and found[i] == best:
-                    merged.append(best[1])
-                    i += 2
-                else:
-                    merged.append(ids[i])
-                    i += 1
-            ids = merged
+        ranks = [merges.get(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) != NO_MERGE:
+            i = ranks.index(best)
+            ids[i] = best & TOKEN
+            del ids[i + 1], ranks[i]
+            if i:
+                ranks[i - 1] = merges.get((ids[i - 1], ids[i]), NO_MERGE)
+            if i < len(ranks):
+                ranks[i] = merges.get((ids[i], ids[i + 1]), NO_MERGE)
         return ids
 
     def stream(self, chunks: Iterable[bytes]) -> Iterator[int]:
@@ -121,20 +117,12 @@ class Transducer:
 
     def _plain(self, text: str) -> Iterator[tuple[int, ...]]:
         """Ids of a text without added tokens, piece by piece; repeated pieces come from a bounded memo."""
-        first, *rest = text.split(" ")
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in (first, *set(rest).difference(self.known))):
-            first, *rest = CUT.split(text)
+        known = self.memo.known
+        first, rest, new = cut_at_spaces(text, known)
+        fresh = self.memo.update(new, lambda words: [self._ids(" " + w) for w in words]) if new else {}
         yield self._ids(first)
-        known = self.known
         for piece in rest:
-            ids = known.get(piece)
-            if ids is None:
-                ids = self._ids(" " + piece)
-                if len(piece) <= MAX_WORD_LENGTH:
-                    if len(known) >= MAX_WORDS:
-                        known.clear()
-                    known[piece] = ids
-            yield ids
+            yield fresh.get(piece) or known[piece]
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of the whole text; a null or empty text has none."""

@@ -4,18 +4,20 @@ A byte-level BPE tokenizer never joins characters across a single space that
 stands between two other characters: the space starts a new word there. A
 text is therefore cut at those spaces, and the library encodes each distinct
 piece once per Python worker. Corpora repeat their words, so most pieces come
-from the memo, which holds a bounded number of them.
+from a memo of bounded size.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 
-MAX_WORDS = 400_000
+#: Words in each of the two generations of a memo.
+MAX_WORDS = 500_000
 MAX_WORD_LENGTH = 64
 CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -25,17 +27,46 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class Memo:
+    """Results by word in two generations: a full one becomes the older, and what is used moves on."""
+
+    def __init__(self, size: int = MAX_WORDS):
+        self.size, self.known, self.older = size, {}, {}
+
+    def update(self, words: list[str], compute: Callable[[list[str]], Iterable]) -> dict:
+        """Results of ``words``, which are not in ``known``; those of long words are not kept."""
+        fresh = {w: self.older[w] for w in words if w in self.older}
+        unknown = [w for w in words if w not in fresh]
+        fresh.update(zip(unknown, compute(unknown)))
+        if len(self.known) + len(fresh) > self.size:
+            self.older, self.known = self.known, {}
+        self.known.update((w, x) for w, x in fresh.items() if len(w) <= MAX_WORD_LENGTH)
+        return fresh
+
+
+def cut_at_spaces(text: str, known: dict) -> tuple[str, list[str], list[str]]:
+    """First piece of a text, the pieces after its single spaces, and those of them not in ``known``."""
+    first, *rest = text.split(" ")
+    new = set(rest).difference(known)
+    if any(not w or w[0].isspace() or w[-1].isspace() for w in (first, *new)):
+        # How a run of white space is cut depends on what follows it: keep runs whole.
+        first, *rest = CUT.split(text)
+        new = set(rest).difference(known)
+    return first, rest, list(new)
+
+
 class WordIds:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added."""
 
-    def __init__(self, path: str, max_words: int = MAX_WORDS):
+    def __init__(self, path: str):
+        # Spark runs one task per core; threads of the library would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.max_words = max_words
-        self.known: dict[str, bytes] = {}
+        self.memo = Memo()
 
     def _library(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
@@ -45,22 +76,13 @@ class WordIds:
         """Ids of the whole text; a null or empty text has none."""
         if not text:
             return b""
-        first, *rest = text.split(" ")
-        new = set(rest).difference(self.known)
-        if any(not w or w[0].isspace() or w[-1].isspace() for w in (first, *new)):
-            # How a run of white space is cut depends on what follows it: keep runs whole.
-            first, *rest = CUT.split(text)
-            new = set(rest).difference(self.known)
-        new = list(new)
-        head, *found = self._library([first, *(" " + w for w in new)])
+        known = self.memo.known
+        first, rest, new = cut_at_spaces(text, known)
+        head = self._library([first])[0]
         if not new:
-            return head + b"".join(map(self.known.__getitem__, rest))
-        fresh = dict(zip(new, found))
-        ids = head + b"".join([self.known.get(w) or fresh[w] for w in rest])
-        if len(self.known) + len(fresh) > self.max_words:
-            self.known.clear()
-        self.known.update((w, x) for w, x in fresh.items() if len(w) <= MAX_WORD_LENGTH)
-        return ids
+            return head + b"".join(map(known.__getitem__, rest))
+        fresh = self.memo.update(new, lambda words: self._library([" " + w for w in words]))
+        return head + b"".join([fresh.get(w) or known[w] for w in rest])
 
 
 @lru_cache(maxsize=2)
