@@ -101,15 +101,19 @@ def set_threshold(model: QualityModel, x: np.ndarray, good: np.ndarray, prior: f
     return QualityModel(model.weights, model.bias - cut + float(np.log(threshold / (1 - threshold))))
 
 
-def _sample(rows: DataFrame, n: int) -> np.ndarray:
-    """Features of ``n`` rows of (key, text) in the order of a hash of the key."""
+def _sample(texts: DataFrame, keys: DataFrame, n: int) -> np.ndarray:
+    """Features of ``n`` rows of (key, text) among ``keys``, in the order of a hash of the key.
+
+    Keys are chosen without their texts; only the chosen ones, ``n`` at most, meet the texts.
+    """
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([features(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())], ["x"])
 
-    keys = rows.select("key").orderBy(F.xxhash64("key"), "key").limit(n)
-    chosen = rows.join(F.broadcast(keys), "key", "left_semi").select("text").mapInArrow(measured, "x binary").collect()
+    keys = (texts.select("key").join(keys, "key", "left_semi").distinct()
+            .orderBy(F.xxhash64("key"), "key").limit(n))
+    chosen = texts.join(F.broadcast(keys), "key", "left_semi").select("text").mapInArrow(measured, "x binary").collect()
     return np.array([np.frombuffer(r["x"], np.float32) for r in chosen[:n]]).reshape(-1, BUCKETS + MEASURES)
 
 
@@ -128,13 +132,13 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     good, bad = sizes.get(1, 0), sizes.get(0, 0)
     if not good:
         return QualityModel(np.zeros(BUCKETS + MEASURES), 0.0)
-    positive = _sample(texts.join(known.filter("label = 1"), "key", "left_semi"), sample_rows)
-    unlabelled = _sample(texts, sample_rows)
+    positive = _sample(texts, known.filter("label = 1"), sample_rows)
+    unlabelled = _sample(texts, texts.select("key"), sample_rows)
     if not len(positive) or not len(unlabelled):
         return QualityModel(np.zeros(BUCKETS + MEASURES), 0.0)
     prior = good / (good + bad)
     model = fit_non_negative(positive, unlabelled, prior)
-    negative = _sample(texts.join(known.filter("label = 0"), "key", "left_semi"), sample_rows // 2)
+    negative = _sample(texts, known.filter("label = 0"), sample_rows // 2)
     return set_threshold(model, np.concatenate([positive, negative]),
                          np.arange(len(positive) + len(negative)) < len(positive), prior, threshold)
 
