@@ -15,13 +15,15 @@ Design points that keep this distributed and reproducible:
 
 from __future__ import annotations
 
+from decimal import Decimal
+from multiprocessing.pool import ThreadPool
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ from marketlens.functions.columns import whole_days_between
 from marketlens.operators import cleaning as C
 from marketlens.operators import features as FE
 from marketlens.operators.features import customer_people
+from marketlens.session import materialize
 
 LABEL = "is_repeat_buyer"
 MODEL_FEATURES = ["installment_value", "high_installment_flag", "used_voucher", "delivered_in_days",
@@ -160,7 +163,7 @@ def stratified_split(people: DataFrame, label: str = LABEL, key: str = "customer
     inner = Window.partitionBy(label, "_b").orderBy("_h", key)
     ranked = (rows.join(F.broadcast(offsets), [label, "_b"])
               .withColumn("class_rank", (F.col("_off") + F.row_number().over(inner) - 1).cast("long")))
-    n_train = F.floor(F.col("_n") * F.lit(train))
+    n_train = F.floor(F.col("_n") * F.lit(Decimal(str(train)))).cast("long")
     n_test = F.floor((F.col("_n") - n_train) / 2)
     split = (F.when(F.col("class_rank") < n_train, "train")
              .when(F.col("class_rank") < n_train + n_test, "test").otherwise("validation"))
@@ -189,26 +192,41 @@ def _assembler(features: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
 
 
-def _fit_search(cv: CrossValidator, train: DataFrame, attempts: int = 2):
-    """Fit a seeded cross-validated search, retrying once after a failed attempt.
+def _on_folds(train: DataFrame, folds: int, keys: list, measure, parallelism: int) -> dict:
+    """Mean over the folds of what ``measure(rows to fit, rows held out, key)`` returns per candidate."""
+    train = materialize(train)
+    jobs = [(fold, key) for key in keys for fold in range(folds)]
+    with ThreadPool(parallelism) as pool:
+        found = pool.map(lambda job: measure(train.filter(F.col("fold") != job[0]),
+                                             train.filter(F.col("fold") == job[0]), job[1]), jobs, chunksize=1)
+    sums: dict = {}
+    for scores in found:
+        for candidate, value in scores.items():
+            sums[candidate] = sums.get(candidate, 0.0) + value / folds
+    return sums
 
-    Candidate fits run in parallel threads; a failure in one attempt (for
-    example a lost executor or a race between concurrent query submissions)
-    is retried once. The search is seeded, so a retry gives the same models.
-    """
-    for attempt in range(1, attempts + 1):
-        try:
-            return cv.fit(train)
-        except Exception:
-            if attempt == attempts:
-                raise
-    raise RuntimeError("unreachable")
 
+def grown_forest_accuracy(fit: DataFrame, held_out: DataFrame, rf: RandomForestClassifier,
+                          num_trees: list[int]) -> tuple[dict[int, float], int]:
+    """Held-out accuracy of forests of each size in ``num_trees``, and the depth of the deepest tree.
 
-def forest_grid(rf: RandomForestClassifier, num_trees=(100, 200, 500), max_depth=(10, 20, 30),
-                min_instances=(1, 2, 4)):
-    return (ParamGridBuilder().addGrid(rf.numTrees, list(num_trees)).addGrid(rf.maxDepth, list(max_depth))
-            .addGrid(rf.minInstancesPerNode, list(min_instances)).build())
+    A forest grows by adding trees with other seeds, so the largest size pays for all
+    others. The votes of the parts add up to those of the whole forest.
+    """
+    sizes, parts, deepest = sorted(num_trees), [], 0
+    for before, size in zip([0, *sizes], sizes):
+        part = rf.copy({rf.numTrees: size - before, rf.seed: rf.getSeed() + before}).fit(fit)
+        deepest = max([deepest, *(tree.depth for tree in part.trees)])
+        parts.append(part)
+    votes = held_out
+    for i, part in enumerate(parts):
+        votes = (part.setRawPredictionCol(f"raw_{i}").setProbabilityCol("").setPredictionCol("").transform(votes)
+                 .withColumn(f"votes_{i}", vector_to_array(f"raw_{i}")))
+    right = []
+    for i in range(len(parts)):
+        no, yes = (sum(F.col(f"votes_{k}")[c] for k in range(i + 1)) for c in (0, 1))
+        right.append(F.avg((F.when(yes > no, 1).otherwise(0) == F.col(LABEL)).cast("double")))
+    return {size: value or 0.0 for size, value in zip(sizes, votes.agg(*right).first())}, deepest
 
 
 def tune_random_forest(spark: SparkSession, train: DataFrame, features: list[str] | None = None,
@@ -216,28 +234,36 @@ def tune_random_forest(spark: SparkSession, train: DataFrame, features: list[str
                        parallelism: int = 8):
     """Grid search of forests by k-fold accuracy on ``fold``; the best is refitted.
 
-    ``train`` carries the features, the label, ``weight`` and ``fold``.
-    Returns (fitted pipeline model, table of candidates with ``cv_accuracy``
-    and ``chosen``).
+    ``train`` carries the features, the label, ``weight`` and ``fold``. Each
+    fold grows one forest per depth and leaf size, from the deepest down; where no
+    tree is deeper than the next depth allows, that depth's forest is the same
+    one. Returns (fitted pipeline model, table of candidates with
+    ``cv_accuracy`` and ``chosen``).
     """
-    features = features or MODEL_FEATURES
+    grid = {"num_trees": (100, 200, 500), "max_depth": (10, 20, 30), "min_instances": (1, 2, 4)} | (grid or {})
+    assembler = _assembler(features or MODEL_FEATURES)
     # Node-id caching and a larger aggregation buffer cut the number of passes
     # over the data per tree level; they change speed, not the fitted trees.
     rf = RandomForestClassifier(labelCol=LABEL, featuresCol="features", weightCol="weight",
                                 featureSubsetStrategy="2", seed=seed, maxMemoryInMB=1024,
                                 cacheNodeIds=True)
-    maps = forest_grid(rf, **(grid or {}))
-    cv = CrossValidator(estimator=Pipeline(stages=[_assembler(features), rf]), estimatorParamMaps=maps,
-                        evaluator=MulticlassClassificationEvaluator(labelCol=LABEL, metricName="accuracy"),
-                        numFolds=folds, foldCol="fold", parallelism=parallelism, seed=seed)
-    fitted = _fit_search(cv, train)
-    metrics = list(fitted.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: metrics[i])
-    rows = [(int(m[rf.numTrees]), int(m[rf.maxDepth]), int(m[rf.minInstancesPerNode]), float(metrics[i]),
-             i == best) for i, m in enumerate(maps)]
-    table = spark.createDataFrame(rows, "num_trees int, max_depth int, min_instances_per_node int, "
-                                        "cv_accuracy double, chosen boolean")
-    return fitted.bestModel, table
+
+    def measure(fit: DataFrame, held_out: DataFrame, leaf: int) -> dict:
+        found, deepest, scores = {}, None, {}
+        for depth in sorted(grid["max_depth"], reverse=True):
+            if deepest is None or deepest > depth:
+                scores, deepest = grown_forest_accuracy(
+                    fit, held_out, rf.copy({rf.maxDepth: depth, rf.minInstancesPerNode: leaf}), list(grid["num_trees"]))
+            found |= {(n, depth, leaf): value for n, value in scores.items()}
+        return found
+
+    accuracy = _on_folds(assembler.transform(train), folds, list(grid["min_instances"]), measure, parallelism)
+    best = max(accuracy, key=accuracy.get)
+    chosen = rf.copy({rf.numTrees: best[0], rf.maxDepth: best[1], rf.minInstancesPerNode: best[2]})
+    table = spark.createDataFrame([(*map(int, c), float(v), c == best) for c, v in sorted(accuracy.items())],
+                                  "num_trees int, max_depth int, min_instances_per_node int, "
+                                  "cv_accuracy double, chosen boolean")
+    return Pipeline(stages=[assembler, chosen]).fit(train), table
 
 
 def tune_logistic(spark: SparkSession, train: DataFrame, features: list[str] | None = None,
@@ -245,30 +271,30 @@ def tune_logistic(spark: SparkSession, train: DataFrame, features: list[str] | N
                   folds: int = 5, seed: int = 42, max_iter: int = 10000, parallelism: int = 8):
     """Grid search of penalised logistic regressions by k-fold ROC AUC; best refitted.
 
-    An inverse strength C maps to ``regParam = 1 / (C * sum of weights)``, which
-    matches a loss summed over weighted rows plus the penalty; features are not
-    standardised. Returns (fitted pipeline model, candidates table).
+    An inverse strength C maps to ``regParam = 1 / (C * sum of weights)`` over
+    the rows being fitted, which matches a loss summed over weighted rows plus
+    the penalty; features are not standardised. Returns (fitted pipeline model,
+    candidates table).
     """
-    features = features or MODEL_FEATURES
-    weight_sum = train.agg(F.sum("weight")).first()[0] or 1.0
-    lr = LogisticRegression(labelCol=LABEL, featuresCol="features", weightCol="weight",
-                            standardization=False, maxIter=max_iter)
-    maps, pairs = [], []
-    for c in inverse_strengths:
-        for mix in mixes:
-            maps.append({lr.regParam: 1.0 / (c * weight_sum), lr.elasticNetParam: float(mix)})
-            pairs.append((float(c), float(mix)))
+    assembler = _assembler(features or MODEL_FEATURES)
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(estimator=Pipeline(stages=[_assembler(features), lr]), estimatorParamMaps=maps,
-                        evaluator=evaluator, numFolds=folds, foldCol="fold", parallelism=parallelism,
-                        seed=seed)
-    fitted = _fit_search(cv, train)
-    metrics = list(fitted.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: metrics[i])
-    rows = [(c, mix, float(metrics[i]), i == best) for i, (c, mix) in enumerate(pairs)]
-    table = spark.createDataFrame(rows, "c double, elastic_net_mix double, cv_auc double, chosen boolean")
-    return fitted.bestModel, table
+
+    def penalised(rows: DataFrame, c: float, mix: float) -> LogisticRegression:
+        weight_sum = rows.agg(F.sum("weight")).first()[0] or 1.0
+        return LogisticRegression(labelCol=LABEL, featuresCol="features", weightCol="weight",
+                                  standardization=False, maxIter=max_iter, regParam=1.0 / (c * weight_sum),
+                                  elasticNetParam=mix)
+
+    def measure(fit: DataFrame, held_out: DataFrame, candidate: tuple[float, float]) -> dict:
+        return {candidate: evaluator.evaluate(penalised(fit, *candidate).fit(fit).transform(held_out))}
+
+    candidates = [(float(c), float(mix)) for c in inverse_strengths for mix in mixes]
+    auc = _on_folds(assembler.transform(train), folds, candidates, measure, parallelism)
+    best = max(auc, key=auc.get)
+    table = spark.createDataFrame([(*c, float(auc[c]), c == best) for c in candidates],
+                                  "c double, elastic_net_mix double, cv_auc double, chosen boolean")
+    return Pipeline(stages=[assembler, penalised(train, *best)]).fit(train), table
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: list[str]) -> DataFrame:

@@ -25,8 +25,18 @@ TARGET_CORRELATION_COLUMNS = ["delivery_speed_flag", "delivery_distance_in_km",
 
 
 def work_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Stage outputs for one data folder, below the shared checkpoint folder."""
-    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Stage outputs for one state of a data folder, below the shared checkpoint folder.
+
+    The name follows from the path, length and modification time of every
+    input file, so results of earlier inputs are never taken for current ones.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    state = [tables_dir.rstrip("/")]
+    while files.hasNext():
+        file = files.next()
+        state.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    key = hashlib.sha1("\n".join(sorted(state)).encode()).hexdigest()[:16]
     return f"{ensure_checkpoint_dir(spark)}/marketlens/{key}"
 
 
