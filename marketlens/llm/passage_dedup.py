@@ -3,11 +3,11 @@
 A byte goes if it lies in a string of ``length`` bytes that also starts
 somewhere else. Call each start of such a string a window.
 
-1. Every window gets the smallest hash among its 32-byte sequences. Equal windows get the
-   same one, so only windows under one hash can be equal. Neighbouring
-   windows mostly share theirs: a document falls into runs of windows.
-2. Runs with the same text are counted once. Runs whose hash occurs nowhere else hold no
-   repeated window and leave the search; most of a clean corpus does.
+1. Every window gets the smallest hash among its shorter sequences (128 bytes for windows of
+   400). Equal windows get the same one, so only windows under one hash can be equal.
+   Neighbouring windows mostly share theirs: a document falls into runs of windows.
+2. Runs with the same text are counted once, and copies are repeated as a whole. Only hashes
+   under which different texts lie need sorting; most of a corpus leaves the search here.
 3. The texts of the remaining runs are gathered by hash and suffix-sorted in two stages:
    suffixes smaller than their successor are sorted directly, all others are
    induced from them by scanning the buckets of first bytes in order. Windows whose
@@ -32,8 +32,6 @@ from marketlens.llm.ranks import row_name
 from marketlens.session import scratch_path
 
 LENGTH = 400
-#: Bytes of the sequences that are hashed.
-SEQUENCE = 32
 #: Text that is suffix-sorted at once, about, and the most that one hash may bring to it.
 SORT_BYTES, CROWDED_BYTES = 1 << 18, 1 << 18
 #: Further hashes that split the runs of a crowded one.
@@ -48,19 +46,28 @@ def words_at(data: np.ndarray, order: str = "<") -> np.ndarray:
     return np.ndarray(len(data) - 7, f"{order}u8", data, strides=(1,))
 
 
+def sequence_bytes(length: int) -> int:
+    """Bytes of the sequences hashed in windows of ``length``: the largest power of two up to a third of it.
+
+    Long sequences rarely occur twice by chance, short ones give longer runs.
+    """
+    return 1 << (length // 3).bit_length() - 1
+
+
 def least_hashes(data: np.ndarray, length: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """For each window of ``data`` the smallest hash of its 32-byte sequences, and all those hashes."""
-    words, factor = words_at(data), np.uint64(FACTORS[seed])
-    n = len(data) - SEQUENCE + 1
-    hashes = words[:n] * factor
-    for i in range(8, SEQUENCE, 8):
-        hashes ^= hashes >> np.uint64(31)
-        hashes += words[i:i + n]
-        hashes *= factor
+    """For each window of ``data`` the smallest hash of its sequences, and all those hashes."""
+    factor, sequence = np.uint64(FACTORS[seed]), sequence_bytes(length)
+    hashes, size = words_at(data) * factor, 8
+    while size < sequence:                             # two neighbours make a sequence of twice the size
+        left = hashes[:-size] ^ (hashes[:-size] >> np.uint64(31))
+        left *= factor
+        left += hashes[size:]
+        hashes, size = left, 2 * size
     hashes ^= hashes >> np.uint64(32)
     hashes *= factor
+    n = len(hashes)
     # Smallest of each `span` neighbours, from the running minima of blocks in both directions.
-    span = length - SEQUENCE + 1
+    span = length - sequence + 1
     blocks = np.full((-(-n // span), span), np.uint64(0xFFFFFFFFFFFFFFFF))
     blocks.reshape(-1)[:n] = hashes
     after = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].reshape(-1)
@@ -143,7 +150,8 @@ def _window_runs(length: int):
         cuts = list(zip(first.tolist(), sizes.tolist()))
         marks = np.array([xxh3_64_intdigest(view[a:a + n + length - 1]) for a, n in cuts], np.uint64)
         # Windows of one run can only be equal if their least hash stands at two places.
-        twice = [np.count_nonzero(hashes[a:a + n + length - SEQUENCE] == v) > 1 for (a, n), v in zip(cuts, values)]
+        more = length - sequence_bytes(length)
+        twice = [np.count_nonzero(hashes[a:a + n + more] == v) > 1 for (a, n), v in zip(cuts, values)]
         begins = ends - [len(t) for t in texts]
         return (owner, values.view(np.int64), marks.view(np.int64), (first - begins[owner]).astype(np.int32),
                 sizes.astype(np.int32), np.array(twice, bool))
@@ -193,13 +201,18 @@ def find_repeats(docs: DataFrame, length: int, id_column: str, text_column: str)
     runs = spark.read.parquet(f"{base}/runs")
     kinds = runs.groupBy("hash", "mark", "windows", "twice").agg(
         F.count("*").alias("copies"), F.min(F.struct("name", "start")).alias("at"))
-    by_hash = runs.groupBy("hash").agg(F.count("*").alias("runs"), F.sum(F.col("windows") + length).alias("bytes"))
-    (kinds.join(by_hash.filter("runs > 1"), "hash", "left")
-     .filter(F.col("runs").isNotNull() | F.col("twice"))
-     .select("hash", "mark", "windows", "copies", "at", (F.coalesce("bytes", F.lit(0)) > CROWDED_BYTES).alias("crowded"))
+    mixed = (runs.groupBy("hash").agg(F.min("mark").alias("least"), F.max("mark").alias("most"),
+                                      F.sum(F.col("windows") + length).alias("bytes"))
+             .filter("least != most").select("hash", "bytes"))
+    # A text that is alone under its hash is either copied, and so repeated as a whole, or can only repeat itself.
+    unclear = F.col("bytes").isNotNull() | (F.col("twice") & (F.col("copies") == 1))
+    (kinds.join(mixed, "hash", "left").withColumn("unclear", unclear)
+     .filter(F.col("unclear") | (F.col("copies") > 1))
+     .select("hash", "mark", "windows", "copies", "at", "unclear",
+             (F.coalesce("bytes", F.lit(0)) > CROWDED_BYTES).alias("crowded"))
      .write.parquet(f"{base}/kinds"))
     kinds = spark.read.parquet(f"{base}/kinds")
-    total = kinds.agg(F.sum(F.col("windows") + length)).first()[0] or 0
+    total = kinds.filter("unclear").agg(F.sum(F.col("windows") + length)).first()[0] or 0
     groups = 1 + total // SORT_BYTES
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,7 +238,7 @@ def find_repeats(docs: DataFrame, length: int, id_column: str, text_column: str)
                       for a, n in zip(first, sizes) if repeated[a]]
         return pd.DataFrame(found, columns=["hash", "mark", "windows", "a", "b"])
 
-    wanted = kinds.groupBy(F.col("at.name").alias("owner")).agg(F.collect_list(F.struct(
+    wanted = kinds.filter("unclear").groupBy(F.col("at.name").alias("owner")).agg(F.collect_list(F.struct(
         "hash", "mark", "windows", F.col("at.start").alias("start"), "crowded")).alias("wanted"))
     sorted_out = (named.dropDuplicates(["name"]).join(wanted, F.col("name") == F.col("owner")).select("text", "wanted")
                   .mapInArrow(texts, "group long, hash long, mark long, windows long, first long, part binary")
@@ -258,7 +271,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_column: s
 
     Every copy of a repeated passage goes, the first included. Null texts are
     empty. Texts shorter than ``length`` bytes stay as they are. Equal rows
-    are copies of each other. ``length`` is at least 40.
+    are copies of each other. ``length`` is at least 24.
     """
     @pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
