@@ -65,33 +65,14 @@ def order_review_score(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
 
 
-def model_rows(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame,
-               sellers: DataFrame, geo: DataFrame) -> DataFrame:
-    """One row per delivered order with the six model features, its person and label.
-
-    Orders with any null feature, or whose person has no order with items
-    (and so no label), are left out.
-    """
-    speed = FE.delivery_speed(FE.delivery_time(orders))
-    distance = order_distance(FE.delivery_distance(orders, items, customers, sellers, geo))
-    pay = order_payment_features(FE.high_installment_flag(C.clean_payments(payments)))
-    buyers = FE.repeat_buyers(orders, customers, items).select("customer_unique_id", LABEL)
-    rows = (speed.join(distance, "order_id").join(pay, "order_id")
-            .join(orders.select("order_id", "customer_id"), "order_id")
-            .join(customer_people(customers), "customer_id")
-            .join(buyers, "customer_unique_id"))
-    return (rows.select("order_id", "customer_unique_id", *MODEL_FEATURES, LABEL)
-            .na.drop(how="any", subset=MODEL_FEATURES))
-
-
 def order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame,
                    raw_reviews: DataFrame, sellers: DataFrame, geo: DataFrame,
                    drop_incomplete: bool = False) -> DataFrame:
-    """The wide feature table: one row per delivered order with a review and a payment.
+    """The wide feature table: one row per delivered order with a payment and located items.
 
     Delivery time, speed, mean distance, first-payment installment features,
-    voucher use, loyalty (orders, spend, repeat flag) and mean review score.
-    Each side is reduced to one row per order before the joins.
+    voucher use, loyalty (orders, spend, repeat flag) and mean review score,
+    null without a review. Each side is reduced to one row per order before the joins.
     """
     times = FE.delivery_time(orders, drop_incomplete=drop_incomplete)
     speed = FE.delivery_speed(times).select("order_id", "delivery_speed_flag")
@@ -104,7 +85,7 @@ def order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, pa
             .join(times.select("order_id", "delivered_in_days", "time_of_purchase", "month_of_purchase"),
                   "order_id")
             .join(speed, "order_id").join(distance, "order_id").join(pay, "order_id")
-            .join(buyers, "customer_unique_id").join(reviews, "order_id")
+            .join(buyers, "customer_unique_id").join(reviews, "order_id", "left")
             .select("order_id", "customer_unique_id", "customer_id", "delivered_in_days",
                     "time_of_purchase", "month_of_purchase", "delivery_speed_flag",
                     "delivery_distance_in_km", "installment_value", "high_installment_flag",
@@ -112,8 +93,9 @@ def order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, pa
 
 
 def model_table(wide: DataFrame) -> DataFrame:
-    """The six model features and the label, from the wide feature table."""
-    return wide.select("order_id", "customer_unique_id", *MODEL_FEATURES, LABEL)
+    """The six model features and the label of every order that has all six, from the wide feature table."""
+    return (wide.select("order_id", "customer_unique_id", *MODEL_FEATURES, LABEL)
+            .na.drop(how="any", subset=MODEL_FEATURES))
 
 
 def order_category_features(orders: DataFrame, customers: DataFrame, items: DataFrame,

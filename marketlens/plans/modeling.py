@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import features as FE
 from marketlens.operators import modeling as M
 from marketlens.operators.stats import correlation_with, dense_correlation_matrix, roc_auc
+from marketlens.plans.features import encode_categories
 from marketlens.session import ensure_checkpoint_dir
 from marketlens.sources.sinks import _path_exists, load_model, new_run_id, persist_model, write_table
 from marketlens.sources.tables import MarketTables
@@ -60,7 +61,7 @@ def build_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The written feature table projected to six features and the label, written."""
+    """The written feature table projected to six features and the label: what the models are trained on."""
     build_order_features(spark, tables_dir)
     return spark.read.parquet(f"{work_dir(spark, tables_dir)}/model_table_wide")
 
@@ -76,9 +77,13 @@ def _one_hot_width(df: DataFrame) -> int:
     return int(df.agg(F.max(F.size("category_grouped_ohe"))).first()[0] or 0)
 
 
+def _expanded(df: DataFrame) -> DataFrame:
+    return M.expand_one_hot(df, "category_grouped_ohe", _one_hot_width(df))
+
+
 def expand_one_hot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    wide = build_order_category_features(spark, tables_dir)
-    return M.expand_one_hot(wide, "category_grouped_ohe", _one_hot_width(wide))
+    """Every item with its grouped category as one numeric column per label."""
+    return _expanded(encode_categories(spark, tables_dir))
 
 
 def _assembled_columns(df: DataFrame) -> list[str]:
@@ -86,7 +91,7 @@ def _assembled_columns(df: DataFrame) -> list[str]:
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    expanded = expand_one_hot(spark, tables_dir)
+    expanded = _expanded(build_order_category_features(spark, tables_dir))
     assembled = M.assemble_features(expanded, _assembled_columns(expanded))
     return assembled.select("order_id", "order_item_id", "features", M.LABEL)
 
@@ -97,7 +102,7 @@ def target_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    expanded = expand_one_hot(spark, tables_dir)
+    expanded = _expanded(build_order_category_features(spark, tables_dir))
     cols = _assembled_columns(expanded)
     filled = expanded.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols],
                              F.col(M.LABEL).cast("double").alias(M.LABEL))
@@ -128,11 +133,9 @@ def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- model job
 
 def order_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered orders with six complete features, label, person split and fold (written)."""
-    t = MarketTables(spark, tables_dir)
-
+    """The model table with each person's split and fold (written)."""
     def build():
-        rows = M.model_rows(t.orders, t.customers, t.items, t.payments, t.sellers, t.geolocation)
+        rows = model_table(spark, tables_dir)
         split = M.stratified_split(_people(spark, tables_dir))
         folds = M.stratified_folds(split).select("customer_unique_id", "fold")
         return (rows.join(split.select("customer_unique_id", "split"), "customer_unique_id")
@@ -227,7 +230,7 @@ def persist_and_rescore_model(spark: SparkSession, tables_dir: str) -> DataFrame
     persisted, run_id = f"{work_dir(spark, tables_dir)}/persisted", new_run_id(spark)
     persist_model(model, persisted, run_id)
     fresh = spark.newSession()
-    reloaded = load_model(persisted, run_id)
+    reloaded = load_model(fresh, persisted, run_id)
     held_again = fresh.read.parquet(f"{work_dir(spark, tables_dir)}/model_rows") \
         .filter(F.col("split") != "train")
     after = M.score(reloaded, held_again, ["order_id"]).select(

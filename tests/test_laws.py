@@ -17,6 +17,7 @@ from marketlens.plans import analysis as PA
 from marketlens.plans import cleaning as PC
 from marketlens.plans import evaluation as PE
 from marketlens.plans import modeling as PM
+from marketlens.plans.features import encode_categories
 from marketlens.sources.sinks import list_runs, read_versioned_report, write_versioned_report
 from marketlens.sources.tables import MarketTables
 
@@ -205,10 +206,14 @@ def test_feature_tables_are_linear_in_the_data(spark, sf_dir):
     assert per_item.count() == per_item.select("order_id", "order_item_id").distinct().count()
     model = PM.model_table(spark, sf_dir)
     assert model.columns == ["order_id", "customer_unique_id", *M.MODEL_FEATURES, M.LABEL]
+    # Orders without a review are features and training rows too.
+    assert wide.filter("review_score is null").count() > 0
+    assert model.count() == wide.na.drop(subset=M.MODEL_FEATURES).count() == PM.order_model_rows(spark, sf_dir).count()
 
 
 def test_one_hot_expansion_and_assembly(spark, sf_dir):
     expanded = PM.expand_one_hot(spark, sf_dir)
+    assert expanded.count() == encode_categories(spark, sf_dir).count()
     ohe = [c for c in expanded.columns if c.startswith("category_ohe_")]
     assert ohe and all(abs(sum(r[c] for c in ohe) - 1.0) < 1e-12 for r in expanded.select(*ohe).collect())
     assembled = PM.assemble_features(spark, sf_dir)
@@ -229,5 +234,11 @@ def test_correlations_match_numpy(spark, sf_dir):
             assert got[c] == pytest.approx(np.corrcoef(pairs[:, 0], pairs[:, 1])[0, 1], abs=1e-9)
     matrix = {(r.row_feature, r.column_feature): r.correlation
               for r in PM.feature_correlation_matrix(spark, sf_dir).collect()}
-    assert matrix[(M.LABEL, M.LABEL)] == pytest.approx(1.0)
-    assert all(v is None or abs(v - matrix[(b, a)]) < 1e-12 for (a, b), v in matrix.items())
+    rows = PM.assemble_features(spark, sf_dir).select("features", M.LABEL).collect()
+    values = np.array([[*r.features.toArray(), r[M.LABEL]] for r in rows])
+    names = list(dict.fromkeys(a for a, _ in matrix))
+    assert len(names) == values.shape[1] and len(matrix) == len(names) ** 2
+    varied = [i for i in range(len(names)) if values[:, i].std() > 0]
+    expected = np.corrcoef(values[:, varied], rowvar=False)
+    got = np.array([[matrix[(names[i], names[j])] for j in varied] for i in varied], float)
+    assert np.allclose(got, expected, atol=1e-9)

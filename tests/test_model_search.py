@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import shutil
 
+import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from marketlens.operators import modeling as M
 from marketlens.plans.modeling import work_dir
+from marketlens.session import scratch_path
+from marketlens.sources.sinks import load_model, persist_model
 
 
 def test_seventy_percent_of_ninety_is_sixty_three(spark):
@@ -27,6 +30,21 @@ def test_forest_of_each_size_is_scored_from_its_parts(spark):
     assert accuracy == {3: 1.0, 7: 1.0} and 1 <= deepest <= 4
 
 
+def test_saved_model_loads_in_another_session(spark):
+    rows = spark.range(20).select(F.col("id").cast("double").alias("x"), (F.col("id") > 9).cast("int").alias(M.LABEL))
+    model = M.fit_in_sample_logistic(rows.withColumn("x", F.col("x") % 13), ["x"])
+    path, run_id = scratch_path(spark, "models-test"), "2024-01-01T00.00.00.000Z"
+    persist_model(model, path, run_id)
+    fresh = spark.newSession()
+    again = load_model(fresh, path, run_id).transform(fresh.range(20).select(F.col("id").cast("double").alias("x")))
+    before = model.transform(spark.range(20).select(F.col("id").cast("double").alias("x")))
+    assert [r.probability for r in again.collect()] == [r.probability for r in before.collect()]
+    with pytest.raises(Exception, match="already exists"):
+        persist_model(model, path, run_id)
+    with pytest.raises(Exception, match="does not exist"):
+        load_model(fresh, path, "2030-01-01T00.00.00.000Z")
+
+
 def test_stage_folder_changes_with_the_inputs(spark, small_dir, tmp_path):
     shutil.copy(f"{small_dir}/sellers.parquet", tmp_path / "sellers.parquet")
     first = work_dir(spark, str(tmp_path))
