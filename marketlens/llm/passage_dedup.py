@@ -240,8 +240,10 @@ def find_repeats(docs: DataFrame, length: int, id_column: str, text_column: str)
 
     wanted = kinds.filter("unclear").groupBy(F.col("at.name").alias("owner")).agg(F.collect_list(F.struct(
         "hash", "mark", "windows", F.col("at.start").alias("start"), "crowded")).alias("wanted"))
-    sorted_out = (named.dropDuplicates(["name"]).join(wanted, F.col("name") == F.col("owner")).select("text", "wanted")
+    # Equal rows share a name and bring the same parts; each part is sorted once.
+    sorted_out = (named.join(wanted, F.col("name") == F.col("owner")).select("text", "wanted")
                   .mapInArrow(texts, "group long, hash long, mark long, windows long, first long, part binary")
+                  .dropDuplicates(["group", "hash", "mark", "windows", "first"])
                   .groupBy("group").applyInPandas(sort, "hash long, mark long, windows long, a long, b long"))
     # Runs with copies are repeated as a whole.
     copied = kinds.filter("copies > 1").select("hash", "mark", "windows", F.lit(0).cast("long").alias("a"),
