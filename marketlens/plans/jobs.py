@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import cleaning as C
 from marketlens.operators import evaluation as E
-from marketlens.operators.stats import roc_auc
 from marketlens.plans import modeling as PM
 from marketlens.sources.sinks import _path_exists, new_run_id, write_table, write_versioned_report
 from marketlens.sources.tables import DEFAULT_TABLE_NAMES, MarketTables
@@ -98,9 +97,3 @@ def end_to_end_repeat_buyer_run(spark: SparkSession, tables_dir: str) -> DataFra
     scored = write_table(scored, f"{PM.work_dir(spark, clean_dir)}/scored")
     report_dir = f"{PM.work_dir(spark, clean_dir)}/reports"
     return report_models(spark, scored, report_dir, new_run_id(spark))
-
-
-def forest_test_auc(scored: DataFrame) -> DataFrame:
-    """Exact test-split ROC AUC of the forest in a model job's scored rows."""
-    part = scored.filter((F.col("model") == "random_forest") & (F.col("split") == "test"))
-    return roc_auc(part.select("label", F.col("probability").alias("score")), "label", "score")

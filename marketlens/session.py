@@ -8,7 +8,6 @@ a laptop run) does :func:`ensure_checkpoint_dir` set one of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -88,6 +87,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current is None:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all nodes of the cluster share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-ckpt-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
@@ -108,12 +109,3 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique path below the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)
     return "/".join([base, *parts, uuid.uuid4().hex])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be used with ``os`` calls."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

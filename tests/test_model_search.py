@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from types import SimpleNamespace
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import modeling as M
 from marketlens.plans.modeling import work_dir
-from marketlens.session import scratch_path
+from marketlens.session import ensure_checkpoint_dir, scratch_path
 from marketlens.sources.sinks import load_model, persist_model
 
 
@@ -45,6 +46,12 @@ def test_saved_model_loads_in_another_session(spark):
         load_model(fresh, path, "2030-01-01T00.00.00.000Z")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="spark://node:7077", getConf=dict, getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        ensure_checkpoint_dir(SimpleNamespace(sparkContext=context))
+
+
 def test_stage_folder_changes_with_the_inputs(spark, small_dir, tmp_path):
     shutil.copy(f"{small_dir}/sellers.parquet", tmp_path / "sellers.parquet")
     first = work_dir(spark, str(tmp_path))
