@@ -18,28 +18,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.word_ids import Memo, cut_at_spaces
+from marketlens.llm.word_ids import Memo, byte_names, cut_words
 
-#: How byte-level vocabularies of this family cut a text before merging.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_MERGE, TOKEN = 1 << 62, (1 << 32) - 1
 
 
-def byte_names() -> dict[str, int]:
-    """The printable character that stands for each byte in a byte-level vocabulary.
-
-    Bytes that are visible in Latin-1 stand for themselves, all others for the
-    characters from 256 on, in order.
-    """
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
-
-
 def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     """Bytes after a token's end that decide it, for a merge list in rank order.
 
@@ -76,7 +62,7 @@ class Transducer:
         self.added = added
         self.added_pattern = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         self.lookahead = sufficient_lookahead(merges)
-        self.memo = Memo()
+        self.memo = Memo(self._ids)
 
     def merge(self, data: bytes) -> list[int]:
         """Apply the merge list to ``data`` as a whole: the first of the lowest-ranked pairs, again and again."""
@@ -113,16 +99,13 @@ class Transducer:
         return self.stream(data[i:i + step] for i in range(0, len(data), step))
 
     def _ids(self, text: str) -> tuple[int, ...]:
-        return tuple(i for m in WORD.finditer(text) for i in self.word(m.group()))
+        return tuple(i for part in cut_words(text) for i in self.word(part))
 
     def _plain(self, text: str) -> Iterator[tuple[int, ...]]:
         """Ids of a text without added tokens, piece by piece; repeated pieces come from a bounded memo."""
-        known = self.memo.known
-        first, rest, new = cut_at_spaces(text, known)
-        fresh = self.memo.update(new, lambda words: [self._ids(" " + w) for w in words]) if new else {}
+        first, rest = self.memo.of_text(text)
         yield self._ids(first)
-        for piece in rest:
-            yield fresh.get(piece) or known[piece]
+        yield from rest
 
     def encode(self, text: str | None) -> list[int]:
         """Ids of the whole text; a null or empty text has none."""

@@ -1,25 +1,32 @@
 """Token ids of whole texts by the tokenizers library, each distinct word encoded once.
 
-A byte-level BPE tokenizer never joins characters across a single space that
-stands between two other characters: the space starts a new word there. A
-text is therefore cut at those spaces, and the library encodes each distinct
-piece once per Python worker. Corpora repeat their words, so most pieces come
-from a memo of bounded size.
+A byte-level BPE tokenizer starts a new word at every space that another
+character than white space follows. A text is therefore cut at those spaces,
+and each distinct piece is encoded once per Python worker. Corpora repeat
+their words, so most pieces come from a memo of bounded size.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Callable, Iterable
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
+import regex
 
-#: Words in each of the two generations of a memo.
-MAX_WORDS = 500_000
+#: Words in each of the two generations of a memo, and parts of words kept besides.
+MAX_WORDS, MAX_PARTS = 500_000, 200_000
 MAX_WORD_LENGTH = 64
-CUT = re.compile(r"(?<=\S) (?=\S)")
+CUT = re.compile(r" (?=\S)")
+#: How byte-level vocabularies of this family cut a text before merging.
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
+#: Below this character, all versions of Unicode agree on letters and digits.
+SETTLED = "\u0530"
 
 
 def default_tokenizer() -> str:
@@ -27,62 +34,104 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class Memo:
-    """Results by word in two generations: a full one becomes the older, and what is used moves on."""
+def byte_names() -> dict[str, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary.
+
+    Bytes that are visible in Latin-1 stand for themselves, all others for the
+    characters from 256 on, in order.
+    """
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def cut_words(text: str) -> list[str]:
+    """The parts of a text that are merged each on their own, as the tokenizers library cuts them."""
+    if text.isascii() or max(text) < SETTLED:
+        return WORD.findall(text)
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    return [text[a:b] for _, (a, b) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
-    def __init__(self, size: int = MAX_WORDS):
-        self.size, self.known, self.older = size, {}, {}
 
-    def update(self, words: list[str], compute: Callable[[list[str]], Iterable]) -> dict:
-        """Results of ``words``, which are not in ``known``; those of long words are not kept."""
-        fresh = {w: self.older[w] for w in words if w in self.older}
-        unknown = [w for w in words if w not in fresh]
-        fresh.update(zip(unknown, compute(unknown)))
-        if len(self.known) + len(fresh) > self.size:
-            self.older, self.known = self.known, {}
-        self.known.update((w, x) for w, x in fresh.items() if len(w) <= MAX_WORD_LENGTH)
-        return fresh
+class UnevenSpaces(Exception):
+    """A piece of text that starts with white space depends on what stands before it."""
 
 
-def cut_at_spaces(text: str, known: dict) -> tuple[str, list[str], list[str]]:
-    """First piece of a text, the pieces after its single spaces, and those of them not in ``known``."""
-    first, *rest = text.split(" ")
-    new = set(rest).difference(known)
-    if any(not w or w[0].isspace() or w[-1].isspace() for w in (first, *new)):
-        # How a run of white space is cut depends on what follows it: keep runs whole.
-        first, *rest = CUT.split(text)
-        new = set(rest).difference(known)
-    return first, rest, list(new)
+class Memo(dict):
+    """What ``compute`` returns for a space and a word, in two generations.
+
+    A full generation becomes the older one, and what is used again moves on.
+    """
+
+    def __init__(self, compute: Callable, size: int = MAX_WORDS):
+        super().__init__()
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, word: str):
+        if not word or word[0].isspace():
+            raise UnevenSpaces
+        found = self.older.get(word)
+        if found is None:
+            found = self.compute(" " + word)
+        if len(word) <= MAX_WORD_LENGTH:
+            if len(self) >= self.size:
+                self.older = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+    def of_text(self, text: str) -> tuple[str, list]:
+        """The text up to the first cut, and the results of the words after it."""
+        first, *rest = text.split(" ")
+        try:
+            return first, list(map(self.__getitem__, rest))
+        except UnevenSpaces:
+            first, *rest = CUT.split(text)
+            return first, list(map(self.__getitem__, rest))
 
 
 class WordIds:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added."""
+    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens added.
+
+    Texts that hold an added token, and tokenizers that are not plain byte-level
+    ones, go through the library's whole chain.
+    """
 
     def __init__(self, path: str):
         # Spark runs one task per core; threads of the library would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memo = Memo()
-
-    def _library(self, pieces: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        cut = self.tokenizer.pre_tokenizer
+        self.by_word = (self.tokenizer.normalizer is None and isinstance(cut, pre_tokenizers.ByteLevel)
+                        and cut.use_regex and not cut.add_prefix_space)
+        self.model, self.names = self.tokenizer.model, {b: c for c, b in byte_names().items()}
+        self.part = lru_cache(MAX_PARTS)(self._part)
+        self.memo = Memo(self._word)
+
+    def _part(self, part: str) -> bytes:
+        named = part.encode().decode("latin-1").translate(self.names)
+        return array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word[1:].isalpha() and word[0] == " ":
+            return self.part(word)
+        return b"".join(map(self.part, cut_words(word)))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; a null or empty text has none."""
         if not text:
             return b""
-        known = self.memo.known
-        first, rest, new = cut_at_spaces(text, known)
-        head = self._library([first])[0]
-        if not new:
-            return head + b"".join(map(known.__getitem__, rest))
-        fresh = self.memo.update(new, lambda words: self._library([" " + w for w in words]))
-        return head + b"".join([fresh.get(w) or known[w] for w in rest])
+        if not self.by_word or any(t in text for t in self.added):
+            found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            return np.array(found[0].ids, "<u4").tobytes()
+        first, rest = self.memo.of_text(text)
+        return self._word(first) + b"".join(rest)
 
 
 @lru_cache(maxsize=2)
