@@ -26,6 +26,8 @@ from marketlens.llm.word_ids import word_ids
 from marketlens.session import scratch_path
 
 CAPACITY = 1024
+#: Documents whose ids a task holds at once.
+ENCODED_ROWS = 500
 #: Tasks that number the pieces of one length, at most.
 RANK_BUCKETS = 64
 RUN_SCHEMA = ("run_length long, first_rank long, n_pieces long, per_sequence long, "
@@ -80,7 +82,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = word_ids(tokenizer), np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in (b.slice(i, ENCODED_ROWS) for b in batches for i in range(0, len(b), ENCODED_ROWS)):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.encode(text.as_py()) + end

@@ -17,8 +17,8 @@ from functools import lru_cache
 import numpy as np
 import regex
 
-#: Words in each of the two generations of a memo, and parts of words kept besides.
-MAX_WORDS, MAX_PARTS = 500_000, 200_000
+#: Words in each of the two generations of a memo, and endings of words kept besides.
+MAX_WORDS, MAX_PARTS = 250_000, 50_000
 MAX_WORD_LENGTH = 64
 CUT = re.compile(r" (?=\S)")
 #: How byte-level vocabularies of this family cut a text before merging.
@@ -119,9 +119,13 @@ class WordIds:
         return array("I", [t.id for t in self.model.tokenize(named)]).tobytes()
 
     def _word(self, word: str) -> bytes:
-        if word.isascii() and word[1:].isalpha() and word[0] == " ":
-            return self.part(word)
-        return b"".join(map(self.part, cut_words(word)))
+        if word[0] == " " and word.isascii() and word[1:].isalpha():
+            return self._part(word)
+        first, *others = cut_words(word)
+        if others and CUT.match(first):
+            # The word without what is attached to it is worth knowing too.
+            return self.memo[first[1:]] + b"".join(map(self.part, others))
+        return self._part(first) + b"".join(map(self.part, others))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text; a null or empty text has none."""
@@ -131,7 +135,7 @@ class WordIds:
             found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
             return np.array(found[0].ids, "<u4").tobytes()
         first, rest = self.memo.of_text(text)
-        return self._word(first) + b"".join(rest)
+        return (self._word(first) if first else b"") + b"".join(rest)
 
 
 @lru_cache(maxsize=2)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm import (bpe, components, line_dedup, nearest, packing, passage_dedup, quality_classifier,
                             quality_rules, sharding, simhash, token_shards)
-from marketlens.llm.word_ids import default_tokenizer, word_ids
+from marketlens.llm.word_ids import WordIds, default_tokenizer, word_ids
 from marketlens.session import scratch_path
 
 WORDS = "the of and to in is river stone cloud window paper green seven walk under night".split()
@@ -61,6 +61,16 @@ def test_token_shards_give_back_all_ids_in_order(spark, docs, empty, texts):
     assert token_shards.read_token_shards(spark, path).count() == 0
 
 
+def test_words_encoded_apart_equal_the_whole_text():
+    """Made-up strings of white space, marks, rare letters and an added token, with a memo that is soon full."""
+    pieces = [" ", "  ", "\n", "\t", "a", "b'", "'s", "é", "1", "!", "\xa0", "\u3000", "\x1c", "\u0560", "word", "<|endoftext|>"]
+    encoder, rng = WordIds(default_tokenizer()), np.random.default_rng(5)
+    encoder.memo.size = 20
+    for length in rng.integers(1, 15, 3000):
+        text = "".join(rng.choice(pieces, length))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library_ids(text), repr(text)
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 32])
 def test_packed_ids_can_be_read_from_anywhere(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1000, np.uint64).astype("<u4")
