@@ -13,8 +13,10 @@ somewhere else. Call each start of such a string a window.
    induced from them by scanning the buckets of first bytes in order. Windows whose
    common prefix with a neighbour reaches ``length`` are repeated.
 
-Hashes that very many different runs share are split further by more hashes of the same kind, so
-no group grows with the corpus.
+Hashes that very many different runs share are split further by more hashes of the same kind.
+A passage that very many documents share stays together even then: its parts are dealt
+into chunks that are sorted apart, and one of each chunk's equal windows is compared with the
+other chunks by a hash of its whole text. So no group grows with the corpus.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -114,8 +116,8 @@ def suffix_order(data: bytes, depth: int) -> np.ndarray:
     return np.concatenate(order)
 
 
-def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
-    """For each text, which of its windows equals another window of any of the texts."""
+def repeated_windows(texts: list[bytes], length: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, which of its windows equals another window of any of the texts, and one of each equal ones."""
     data = b"".join(texts)
     sizes = np.array([len(t) - length + 1 for t in texts])
     starts = np.cumsum([0, *map(len, texts)])[:-1]
@@ -130,7 +132,8 @@ def repeated_windows(texts: list[bytes], length: int) -> list[np.ndarray]:
         alike = alike[words[order[alike] + i] == words[order[alike + 1] + i]]
     repeated = np.zeros(len(data), bool)
     repeated[order[alike]] = repeated[order[alike + 1]] = True
-    return [repeated[start:start + size] for start, size in zip(starts, sizes)]
+    window[order[alike + 1]] = False                   # equal windows are neighbours: the first one stays
+    return [(repeated[start:start + size], window[start:start + size]) for start, size in zip(starts, sizes)]
 
 
 def _window_runs(length: int):
@@ -193,6 +196,8 @@ def split_further(text: bytes, length: int) -> Iterator[tuple[int, int, int]]:
 
 def find_repeats(docs: DataFrame, length: int, id_column: str, text_column: str) -> DataFrame:
     """``name, spans``: for each row with repeated passages, their byte ranges [start, end), which may overlap."""
+    from xxhash import xxh3_64_intdigest
+
     spark = docs.sparkSession
     base = scratch_path(spark, "passages")
     named = docs.select(row_name(id_column, text_column).alias("name"), F.col(text_column).alias("text"))
@@ -212,8 +217,6 @@ def find_repeats(docs: DataFrame, length: int, id_column: str, text_column: str)
              (F.coalesce("bytes", F.lit(0)) > CROWDED_BYTES).alias("crowded"))
      .write.parquet(f"{base}/kinds"))
     kinds = spark.read.parquet(f"{base}/kinds")
-    total = kinds.filter("unclear").agg(F.sum(F.col("windows") + length)).first()[0] or 0
-    groups = 1 + total // SORT_BYTES
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,31 +227,47 @@ def find_repeats(docs: DataFrame, length: int, id_column: str, text_column: str)
                     cuts = split_further(part, length) if r["crowded"] else [(0, 0, r["windows"])]
                     rows += [(r["hash"] ^ mixed, r["hash"], r["mark"], r["windows"], a, part[a:a + n + length - 1])
                              for mixed, a, n in cuts]
-                key, *columns = zip(*rows)
-                group = np.array(key, np.int64).view(np.uint64) % np.uint64(groups)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(group.astype(np.int64)), *map(pa.array, columns)],
-                    ["group", "hash", "mark", "windows", "first", "part"])
+                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows))],
+                                                 ["key", "hash", "mark", "windows", "first", "part"])
 
     def sort(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for r, repeated in zip(rows.itertuples(), repeated_windows(rows["part"].tolist(), length)):
+        for r, (repeated, distinct) in zip(rows.itertuples(), repeated_windows(rows["part"].tolist(), length)):
             first, sizes = runs_of(repeated)
-            found += [(r.hash, r.mark, r.windows, r.first + a, r.first + a + n)
+            found += [(r.hash, r.mark, r.windows, r.first + a, r.first + a + n, None)
                       for a, n in zip(first, sizes) if repeated[a]]
-        return pd.DataFrame(found, columns=["hash", "mark", "windows", "a", "b"])
+            if r.chunks > 1:
+                found += [(r.hash, r.mark, r.windows, r.first + a, r.first + a + 1,
+                           xxh3_64_intdigest(r.part[a:a + length]) - (1 << 63)) for a in np.flatnonzero(distinct).tolist()]
+        return pd.DataFrame(found, columns=["hash", "mark", "windows", "a", "b", "whole"]).astype({"whole": "Int64"})
 
     wanted = kinds.filter("unclear").groupBy(F.col("at.name").alias("owner")).agg(F.collect_list(F.struct(
         "hash", "mark", "windows", F.col("at.start").alias("start"), "crowded")).alias("wanted"))
+    (named.join(wanted, F.col("name") == F.col("owner")).select("text", "wanted")
+     .mapInArrow(texts, "key long, hash long, mark long, windows long, first long, part binary")
+     .write.parquet(f"{base}/parts"))
+    parts = spark.read.parquet(f"{base}/parts")
+    groups = 1 + (parts.agg(F.sum(F.length("part"))).first()[0] or 0) // SORT_BYTES
+    # One row for each SORT_BYTES of text at most, so the table is small next to the corpus.
+    large = (parts.groupBy("key").agg(F.ceil(F.sum(F.length("part")) / SORT_BYTES).alias("chunks"))
+             .filter("chunks > 1"))
+    chunk = F.pmod(F.xxhash64("mark", "first"), F.col("chunks"))
     # Equal rows share a name and bring the same parts; each part is sorted once.
-    sorted_out = (named.join(wanted, F.col("name") == F.col("owner")).select("text", "wanted")
-                  .mapInArrow(texts, "group long, hash long, mark long, windows long, first long, part binary")
-                  .dropDuplicates(["group", "hash", "mark", "windows", "first"])
-                  .groupBy("group").applyInPandas(sort, "hash long, mark long, windows long, a long, b long"))
+    (parts.join(F.broadcast(large), "key", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+     .withColumn("group", F.pmod(F.xxhash64("key", chunk), F.lit(groups)))
+     .dropDuplicates(["group", "hash", "mark", "windows", "first"])
+     .groupBy("group").applyInPandas(sort, "hash long, mark long, windows long, a long, b long, whole long")
+     .write.parquet(f"{base}/sorted"))
+    sorted_out = spark.read.parquet(f"{base}/sorted")
+    # A window has one row here for each chunk that holds it.
+    across = (sorted_out.filter("whole is not null")
+              .withColumn("chunks", F.count("*").over(Window.partitionBy("hash", "whole"))).filter("chunks > 1"))
+    spans = ["hash", "mark", "windows", "a", "b"]
     # Runs with copies are repeated as a whole.
     copied = kinds.filter("copies > 1").select("hash", "mark", "windows", F.lit(0).cast("long").alias("a"),
                                                F.col("windows").cast("long").alias("b"))
-    return (runs.join(sorted_out.union(copied), ["hash", "mark", "windows"])
+    repeats = sorted_out.filter("whole is null").select(spans).union(across.select(spans)).union(copied)
+    return (runs.join(repeats, ["hash", "mark", "windows"])
             .select("name", F.struct((F.col("start") + F.col("a")).alias("a"),
                                      (F.col("start") + F.col("b") + length - 1).alias("b")).alias("span"))
             .groupBy("name").agg(F.collect_list("span").alias("spans")))

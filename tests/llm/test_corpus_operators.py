@@ -144,6 +144,27 @@ def test_crowded_runs_are_split_without_losing_windows():
     assert sum(n for *_, n in parts) == len(text) - 99
 
 
+def test_passage_of_very_many_documents_is_never_sorted_at_once(spark, monkeypatch):
+    """Invented texts around one passage; every two of them go on alike for some words after it."""
+    length, limit, find = 100, 1 << 11, passage_dedup.repeated_windows
+    passage = prose(99, 60)
+    data = {i: (prose(1000 + i, 20) + passage + prose(5000 + i // 2, 12) + prose(9000 + i, 20)).encode() for i in range(300)}
+
+    def find_in_few(texts, length):
+        assert sum(map(len, texts)) <= 8 * limit
+        return find(texts, length)
+
+    monkeypatch.setattr(passage_dedup, "repeated_windows", find_in_few)
+    monkeypatch.setattr(passage_dedup, "SORT_BYTES", limit)
+    monkeypatch.setattr(passage_dedup, "CROWDED_BYTES", limit)
+    docs = spark.createDataFrame([(i, d.decode()) for i, d in data.items()], "doc_id long, text string").repartition(3)
+    seen = Counter(d[p:p + length] for d in data.values() for p in range(len(d) - length + 1))
+    for row in passage_dedup.remove_repeated_passages(docs, length).collect():
+        own = data[row["doc_id"]]
+        gone = {q for p in range(len(own) - length + 1) if seen[own[p:p + length]] > 1 for q in range(p, p + length)}
+        assert bytes(row["cut"]["kept"]) == bytes(b for p, b in enumerate(own) if p not in gone)
+
+
 def test_suffix_order_equals_sorted_suffixes():
     rng = np.random.default_rng(4)
     for size in (1, 2, 30, 300):
