@@ -123,27 +123,27 @@ def links_in_cells(points: np.ndarray, nodes: np.ndarray, cells: np.ndarray,
 def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (a, b) that connect all fingerprints at most ``max_bits`` apart.
 
-    ``prints`` holds distinct ``fingerprint`` values, each with a ``node``. A
-    cell with very many points is cut into chunks, and every two chunks
-    are compared on their own, so no task holds a whole cell.
+    ``prints`` holds distinct ``fingerprint`` values. A cell with very many
+    points is cut into chunks, and every two chunks are compared on their own,
+    so no task holds a whole cell.
     """
     masks = F.array(*[F.lit(m) for m in grids(max_bits)])
-    points = prints.select("fingerprint", "node", F.posexplode(masks).alias("grid", "mask")).select(
-        "fingerprint", "node", "grid", segment_counts(F.col("fingerprint")).bitwiseAND(F.col("mask")).alias("cell"))
+    points = prints.select("fingerprint", F.posexplode(masks).alias("grid", "mask")).select(
+        "fingerprint", "grid", segment_counts(F.col("fingerprint")).bitwiseAND(F.col("mask")).alias("cell"))
     sizes = points.groupBy("grid", "cell").count().filter("count > 1")
     chunks = F.ceil(F.col("count") / CELL_POINTS)
     own = F.pmod(F.xxhash64("fingerprint"), F.col("chunks"))
     dealt = (points.join(sizes, ["grid", "cell"]).withColumn("chunks", chunks).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
              .groupBy("grid", "cell", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-             .agg(F.collect_list(F.struct("fingerprint", "node")).alias("points")).select("points"))
+             .agg(F.collect_list("fingerprint").alias("points")).select("points"))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = batch.column(0)
-            flat = groups.flatten()
+            nodes = groups.flatten().to_numpy()
             cells = np.repeat(np.arange(len(groups)), groups.value_lengths().to_numpy())
-            a, b = links_in_cells(flat.field(0).to_numpy().view(np.uint64), flat.field(1).to_numpy(), cells, max_bits)
+            a, b = links_in_cells(nodes.view(np.uint64), nodes, cells, max_bits)
             yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     return dealt.mapInArrow(linked, "a long, b long")
@@ -151,22 +151,22 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def group_near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, words: int = SHINGLE_WORDS,
                           id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id, name, fingerprint, component_id`` of every row.
+    """``doc_id, name, fingerprint, component, component_id`` of every row.
 
-    The component is the smallest id that can be reached over links of at most
-    ``max_bits`` differing bits, the row's own id included. Equal fingerprints
-    enter the search once. Rows without words share fingerprint 0. Rows with a
-    null id take part with no id of their own: their component is the smallest
-    known id, or null if there is none.
+    A component is all that can be reached over links of at most ``max_bits``
+    differing bits; ``component`` is its smallest fingerprint and ``component_id``
+    its smallest id, null if no row of it has one. Unrelated texts under one id are
+    in different components, which may then have the same ``component_id``. Equal
+    fingerprints enter the search once. Rows without words share fingerprint 0.
     """
     marked = materialize(add_fingerprints(docs, id_column, text_column, words))
-    prints = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    named = prints.filter("node is not null")
-    component = connected_components(near_links(named, max_bits))
-    # A fingerprint that only rows without an id carry is on its own.
-    reached = prints.join(component, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(reached, "fingerprint").select("doc_id", "name", "fingerprint", "component_id")
+    prints = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
+    component = connected_components(near_links(prints, max_bits))
+    reached = prints.join(component, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    ids = reached.groupBy("component").agg(F.min("least").alias("component_id"))
+    return (marked.join(reached.join(ids, "component"), "fingerprint")
+            .select("doc_id", "name", "fingerprint", "component", "component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, words: int = SHINGLE_WORDS,
@@ -176,8 +176,7 @@ def drop_near_duplicates(docs: DataFrame, max_bits: int = MAX_BITS, words: int =
     One row of each group stays, also where rows share an id or have none.
     """
     groups = group_near_duplicates(docs, max_bits, words, id_column, text_column)
-    alone = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    first = (groups.groupBy("component_id", alone.alias("alone"))
+    first = (groups.groupBy("component")
              .agg(F.min(F.struct(F.isnull("doc_id").alias("unknown"), "doc_id", "name")).alias("first"))
              .select(F.col("first.name").alias("__first")))
     return (docs.withColumn("__name", row_name(id_column, text_column))

@@ -187,6 +187,15 @@ def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, empty, texts):
     assert simhash.group_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_do_not_depend_on_ids(spark):
+    """Invented texts: unrelated ones under one id, and near copies that have no id."""
+    a, b, c = (prose(i, 400) for i in (1, 2, 3))
+    near = next(t for t in (f"{c} {word}" for word in WORDS) if 0 < (simhash.fingerprint(t) ^ simhash.fingerprint(c)).bit_count() <= 3)
+    docs = spark.createDataFrame([(1, a), (1, b), (2, b), (None, c), (None, near)], "doc_id long, text string")
+    kept = [(r["doc_id"], r["text"]) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and {(1, a), (1, b)} < set(kept) and {(None, c), (None, near)} & set(kept)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 40).select((F.col("id") + 1).alias("a"), F.col("id").alias("b"))
     found = components.connected_components(links).collect()
