@@ -25,8 +25,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_DOCUMENTS = 10
 #: Distinct lines per shard, about.
 SHARD_LINES = 1 << 19
-#: Copies of each shard's arrays, which share the lines that probe them: a very common line asks several tasks.
-COPIES = 8
+#: Copies of each shard's arrays share the lines that probe them: so many copies at least, and so many lines each, about.
+COPIES, PROBE_LINES = 8, 1 << 19
 
 
 def mix(keys: np.ndarray, level: int) -> np.ndarray:
@@ -121,8 +121,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_l
      .groupBy("hash").agg(F.count("*").alias("documents")).write.parquet(f"{base}/counts"))
     counted = spark.read.parquet(f"{base}/counts")
     shards = 1 + counted.count() // SHARD_LINES
-    tables = (count_tables(counted, shards, min_documents)
-              .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1)))))
+    shard = F.pmod("hash", F.lit(shards)).cast("int").alias("shard")
+    # A very common line brings its shard as many copies as it needs. One row a shard.
+    copies = F.broadcast(hashed.select(F.explode("hashes").alias("hash")).filter("hash is not null").groupBy(shard)
+                         .agg(F.greatest(F.lit(COPIES), F.ceil(F.count("*") / PROBE_LINES)).cast("int").alias("copies")))
+    tables = (count_tables(counted, shards, min_documents).join(copies, "shard")
+              .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies"))
     small = np.min_scalar_type(min_documents)
 
     def probe(lines: pd.DataFrame, tables: pd.DataFrame) -> pd.DataFrame:
@@ -138,8 +142,8 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_l
         return lines.loc[common, ["k", "l", "line"]]
 
     asked = (hashed.select("row.k", "row.l", F.posexplode("hashes").alias("line", "hash")).filter("hash is not null")
-             .withColumn("shard", F.pmod("hash", F.lit(shards)).cast("int"))
-             .withColumn("copy", F.pmod("k", F.lit(COPIES)).cast("int")))
+             .withColumn("shard", shard).join(copies, "shard")
+             .withColumn("copy", F.pmod(F.xxhash64("k", "line"), F.col("copies")).cast("int")).drop("copies"))
     common = (asked.groupBy("shard", "copy").cogroup(tables.groupBy("shard", "copy"))
               .applyInPandas(probe, "k long, l long, line int")
               .groupBy(F.struct("k", "l").alias("__row")).agg(F.collect_set("line").alias("__drop")))

@@ -118,6 +118,21 @@ def test_common_lines_go_from_every_document(docs, empty, texts):
     assert line_dedup.drop_common_lines(empty).count() == 0
 
 
+def test_very_common_line_is_looked_up_in_many_tasks(spark, monkeypatch):
+    limit = 64
+
+    class FewKeys(line_dedup.PerfectHash):
+        def __call__(self, keys):
+            assert len(keys) <= 2 * limit
+            return line_dedup.PerfectHash.__call__(self, keys)
+
+    monkeypatch.setattr(line_dedup, "PerfectHash", FewKeys)
+    monkeypatch.setattr(line_dedup, "PROBE_LINES", limit, raising=False)
+    docs = spark.createDataFrame([(i, "common\n" * 200 + f"own {i}") for i in range(12)], "doc_id long, text string")
+    rows = line_dedup.drop_common_lines(docs).collect()
+    assert {(r["kept_text"], r["n_dropped"]) for r in rows} == {(f"own {i}", 200) for i in range(12)}
+
+
 def test_perfect_hash_numbers_all_keys():
     keys = np.unique(np.random.default_rng(3).integers(0, 1 << 63, 20_000).astype(np.uint64))
     assert sorted(line_dedup.PerfectHash.build(keys)(keys)) == list(range(len(keys)))
