@@ -25,9 +25,14 @@ def _with_text(docs: DataFrame, changed: DataFrame, text: Column) -> DataFrame:
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier scores below its threshold."""
+    """Drop documents that the quality classifier scores below its threshold.
+
+    All documents stay if no text is labelled as good, as nothing tells good from bad then.
+    """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = quality_classifier.train(docs, labels)
+    if not model.learned:
+        return docs
     return docs.filter(quality_classifier.score_of(F.col("text"), model) >= quality_classifier.THRESHOLD)
 
 

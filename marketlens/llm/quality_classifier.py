@@ -54,6 +54,8 @@ class QualityModel:
 
     weights: np.ndarray
     bias: float
+    #: False if there was nothing to learn from; then the scores say nothing.
+    learned: bool = True
 
     def scores(self, x: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights + self.bias, -30, 30)))
@@ -124,18 +126,19 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
     Labels also give the class prior, the share of label 1 among them, and, from
     at most ``sample_rows`` labelled texts, the place of the threshold. Rows of ``docs``
-    with a null id, and labels without a text, are left out of the fit.
+    with a null id, and labels without a text, are left out of the fit. Without any
+    trusted positive the model is not ``learned`` and scores every text 0.5.
     """
     texts = docs.select(F.col(id_column).alias("key"), F.col(text_column).alias("text")).filter("key is not null")
     known = labels.select(F.col(id_column).alias("key"), F.col(label_column).alias("label")).filter("label is not null")
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     good, bad = sizes.get(1, 0), sizes.get(0, 0)
     if not good:
-        return QualityModel(np.zeros(BUCKETS + MEASURES), 0.0)
+        return QualityModel(np.zeros(BUCKETS + MEASURES), 0.0, learned=False)
     positive = _sample(texts, known.filter("label = 1"), sample_rows)
     unlabelled = _sample(texts, texts.select("key"), sample_rows)
     if not len(positive) or not len(unlabelled):
-        return QualityModel(np.zeros(BUCKETS + MEASURES), 0.0)
+        return QualityModel(np.zeros(BUCKETS + MEASURES), 0.0, learned=False)
     prior = good / (good + bad)
     model = fit_non_negative(positive, unlabelled, prior)
     negative = _sample(texts, known.filter("label = 0"), sample_rows // 2)

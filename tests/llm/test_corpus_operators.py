@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from marketlens.llm import (bpe, components, line_dedup, nearest, packing, passage_dedup, quality_classifier,
                             quality_rules, sharding, simhash, token_shards)
 from marketlens.llm.word_ids import WordIds, default_tokenizer, word_ids
@@ -276,6 +277,13 @@ def test_classifier_separates_prose_from_noise(spark):
     assert np.mean([(r["score"] >= 0.7) == (r["quality"] == 1) for r in held_out]) > 0.97
 
 
+def test_all_documents_stay_without_trusted_texts(spark, docs):
+    for rows in [], [(1, 0), (2, None)], [(-1, 1)]:
+        folder = scratch_path(spark, "test-labels")
+        spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+        assert corpus_pipeline.keep_good_quality(spark, docs, folder).count() == docs.count()
+
+
 def test_checksums_of_ids_are_unsigned_and_little_endian():
     assert zlib.crc32(word_ids(default_tokenizer()).encode("a b")) == zlib.crc32(
         np.array(library_ids("a b"), "<u4").tobytes())
