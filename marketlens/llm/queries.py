@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import (bpe, line_dedup, nearest, packing, passage_dedup, quality_classifier, quality_rules, sharding,
-                            simhash, token_shards)
+from marketlens.llm import (bpe, filter_audit, line_dedup, merkle_manifest, nearest, packing, passage_dedup, quality_classifier,
+                            quality_rules, sharding, simhash, token_shards, word_passages)
 from marketlens.llm.word_ids import default_tokenizer
 from marketlens.session import scratch_path
 
@@ -99,3 +99,29 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = passage_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans",
                       F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def earlier_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every passage of 50 words or more that a document with a smaller id has; return counts and a digest of what stays."""
+    return word_passages.remove_earlier_passages(_table(spark, tables_dir, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source in each of their 120 orders."""
+    return filter_audit.audit_orders(filter_audit.failure_counts(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")))
+
+
+CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prove every document against one digest of the corpus, after lower-casing a third of the texts."""
+    docs = _table(spark, tables_dir, "documents")
+    about = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = merkle_manifest.row_digest(*about, F.translate("text", CAPITALS, CAPITALS.lower()))
+    claim = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, lowered)
+    return merkle_manifest.prove_rows(docs, merkle_manifest.row_digest(*about, F.col("text")), claim).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(F.array_join("siblings", ""), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
