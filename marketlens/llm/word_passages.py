@@ -17,6 +17,7 @@ which are then compared through a hash of all their words, so no task grows with
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +32,7 @@ LENGTH = 50
 #: Words of the sequences among which an anchor is chosen, a power of two. Shorter ones give longer runs but meet by chance.
 SEQUENCE = 16
 #: Most words that are indexed under one anchor, and words that a task parses, about.
-BLOCK_WORDS, TASK_WORDS = 1 << 15, 1 << 19
+BLOCK_WORDS, TASK_WORDS = 1 << 17, 1 << 19
 #: Documents are hashed together up to about so many words.
 HASH_WORDS = 1 << 17
 MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -212,19 +213,20 @@ def find_repeats(named: DataFrame, length: int, sequence: int) -> DataFrame:
                 for r in runs.as_py():
                     key, n = [r[c] for c in RUN], r["windows"]
                     if not r["crowded"]:
-                        rows.append((doc_id, *key, 0, None, words[r["start"]:r["start"] + n + length - 1].tobytes()))
+                        rows.append((doc_id, *key, None, None, words[r["start"]:r["start"] + n + length - 1].tobytes()))
                         continue
-                    view = words.data.cast("B")
+                    # Text that repeats itself has few different windows at many places.
+                    view, places = words.data.cast("B"), defaultdict(list)
                     for a in range(n):
                         at = 8 * (r["start"] + a)
-                        whole = xxh3_64_intdigest(view[at:at + 8 * length]) - (1 << 63)
-                        rows.append((doc_id, *key, a, whole, None))
-                types = [pa.int64()] * 3 + [pa.int32()] * 2 + [pa.int64(), pa.binary()]
+                        places[xxh3_64_intdigest(view[at:at + 8 * length]) - (1 << 63)].append(a)
+                    rows += [(doc_id, *key, at, whole, None) for whole, at in places.items()]
+                types = [pa.int64()] * 3 + [pa.int32(), pa.list_(pa.int32()), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
                                                  ["id", *RUN, "at", "whole", "words"])
 
     (named.join(wanted, ["id", "name"]).dropDuplicates(["id", "name"]).select("id", "text", "wanted")
-     .mapInArrow(cut_parts, "id long, anchor long, mark long, windows int, at int, whole long, words binary")
+     .mapInArrow(cut_parts, "id long, anchor long, mark long, windows int, at array<int>, whole long, words binary")
      .write.parquet(f"{base}/parts"))
     parts = spark.read.parquet(f"{base}/parts")
 
@@ -233,29 +235,29 @@ def find_repeats(named: DataFrame, length: int, sequence: int) -> DataFrame:
         for _, block in rows.sort_values(["anchor", "id"]).groupby("anchor"):
             texts = [(i, np.frombuffer(w, np.uint64).tolist()) for i, w in zip(block["id"], block["words"])]
             for r, factors in zip(block.itertuples(), repeated_factors(texts, length)):
-                found += [(r.anchor, r.mark, r.windows, a, b - length + 1) for a, b in factors]
-        return pd.DataFrame(found, columns=[*RUN, "a", "b"])
+                if factors:
+                    found.append((r.anchor, r.mark, r.windows, [{"a": a, "b": b - length + 1} for a, b in factors]))
+        return pd.DataFrame(found, columns=[*RUN, "ranges"])
 
     tasks = 1 + (parts.agg(F.sum(F.length("words"))).first()[0] or 0) // (8 * TASK_WORDS)
     parsed = (parts.filter("whole is null").select("id", *RUN, "words")
               .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
-              .applyInPandas(parse, "anchor long, mark long, windows int, a int, b int"))
+              .applyInPandas(parse, "anchor long, mark long, windows int, ranges array<struct<a:int,b:int>>"))
     # Single windows: those that a smaller id has too.
     single = parts.filter("whole is not null").select("id", *RUN, "at", "whole")
     earliest = single.groupBy("anchor", "whole").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     single = (single.join(earliest.drop("last"), ["anchor", "whole"]).filter("first < id")
-              .select(*RUN, F.col("at").alias("a"), (F.col("at") + 1).alias("b")))
-    found = parsed.union(single).groupBy(*RUN).agg(F.collect_list(F.struct("a", "b")).alias("ranges"))
+              .select(*RUN, F.transform("at", lambda a: F.struct(a.alias("a"), (a + 1).alias("b"))).alias("ranges")))
+    found = parsed.union(single).groupBy(*RUN).agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
     found.write.parquet(f"{base}/found")
     # Later documents repeat the whole run, the first one only what was found in runs of others.
     repeats = (kinds.filter("last > at.id").join(spark.read.parquet(f"{base}/found"), RUN, "full")
                .select(*RUN, F.col("at.id").alias("first"), "ranges"))
     whole = F.array(F.struct(F.lit(0).alias("a"), F.col("windows").alias("b")))
     ranges = F.when(F.col("id") > F.col("first"), whole).otherwise(F.col("ranges"))
-    return (runs.join(repeats, RUN).select("id", "name", "start", F.explode(ranges).alias("r"))
-            .groupBy("id", "name")
-            .agg(F.collect_list(F.struct((F.col("start") + F.col("r.a")).alias("a"),
-                                         (F.col("start") + F.col("r.b") + length - 1).alias("b"))).alias("spans")))
+    spans = F.transform(ranges, lambda r: F.struct((F.col("start") + r["a"]).alias("a"), (F.col("start") + r["b"] + length - 1).alias("b")))
+    return (runs.join(repeats, RUN).withColumn("spans", spans).filter("spans is not null")
+            .groupBy("id", "name").agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def remove_earlier_passages(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text",
