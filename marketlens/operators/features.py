@@ -349,15 +349,11 @@ def customer_people(customers: DataFrame) -> DataFrame:
 def order_item_totals(items: DataFrame) -> DataFrame:
     """Per order: sum of item prices (repeated item rows once), freight excluded.
 
-    Duplicates are removed on whole rows (partial de-duplication before the
-    shuffle) and the per-order sum is a partial aggregate too, so even an
-    order holding a large share of all items is spread over many tasks.
+    Rows with equal order and item number are copies. Both the removal of copies and the
+    sum start before the shuffle, so an order holding a large share of all items is spread over many tasks.
     """
-    return (items.select("order_id", "order_item_id", "product_id", "seller_id",
-                         "shipping_limit_date", "price", "freight_value")
-            .distinct()
-            .groupBy("order_id").agg(F.sum("price").alias("order_value"),
-                                     F.count(F.lit(1)).alias("item_rows")))
+    return (items.groupBy("order_id", "order_item_id").agg(F.max("price").alias("price"))
+            .groupBy("order_id").agg(F.sum("price").alias("order_value"), F.count(F.lit(1)).alias("item_rows")))
 
 
 def repeat_buyers(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from marketlens.functions.columns import whole_days_between
 from marketlens.operators import cleaning as C
 from marketlens.operators import features as FE
 from marketlens.operators.features import customer_people
+from marketlens.operators.stats import roc_auc
 from marketlens.session import materialize
 
 LABEL = "is_repeat_buyer"
@@ -65,6 +66,16 @@ def order_review_score(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
 
 
+def delivered_order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame,
+                             sellers: DataFrame, geo: DataFrame) -> DataFrame:
+    """Delivery, distance and payment features of every delivered order; null where it has no such item or payment."""
+    times = FE.delivery_time(orders)
+    distance = order_distance(FE.delivery_distance(orders, items, customers, sellers, geo))
+    pay = order_payment_features(FE.high_installment_flag(C.clean_payments(payments)))
+    return (times.select("order_id", "time_of_purchase", "month_of_purchase").join(FE.delivery_speed(times), "order_id")
+            .join(distance, "order_id", "left").join(pay, "order_id", "left"))
+
+
 def order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame,
                    raw_reviews: DataFrame, sellers: DataFrame, geo: DataFrame,
                    drop_incomplete: bool = False) -> DataFrame:
@@ -72,7 +83,7 @@ def order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, pa
 
     Delivery time, speed, mean distance, first-payment installment features,
     voucher use, loyalty (orders, spend, repeat flag) and mean review score,
-    null without a review. Each side is reduced to one row per order before the joins.
+    null without a review. ``is_clean_order`` marks orders that pass the cleaning rules. Each side is reduced to one row per order before the joins.
     """
     times = FE.delivery_time(orders, drop_incomplete=drop_incomplete)
     speed = FE.delivery_speed(times).select("order_id", "delivery_speed_flag")
@@ -80,7 +91,8 @@ def order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, pa
     pay = order_payment_features(FE.high_installment_flag(C.clean_payments(payments)))
     buyers = FE.repeat_buyers(orders, customers, items)
     reviews = order_review_score(C.clean_reviews(raw_reviews, orders))
-    return (orders.select("order_id", "customer_id")
+    clean = C.clean_orders(orders).select("order_id", F.lit(True).alias("_clean"))
+    return (orders.select("order_id", "customer_id").join(clean, "order_id", "left")
             .join(customer_people(customers), "customer_id")
             .join(times.select("order_id", "delivered_in_days", "time_of_purchase", "month_of_purchase"),
                   "order_id")
@@ -89,7 +101,8 @@ def order_features(orders: DataFrame, customers: DataFrame, items: DataFrame, pa
             .select("order_id", "customer_unique_id", "customer_id", "delivered_in_days",
                     "time_of_purchase", "month_of_purchase", "delivery_speed_flag",
                     "delivery_distance_in_km", "installment_value", "high_installment_flag",
-                    "used_voucher", LABEL, "num_orders", "total_purchase_value", "review_score"))
+                    "used_voucher", LABEL, "num_orders", "total_purchase_value", "review_score",
+                    F.coalesce("_clean", F.lit(False)).alias("is_clean_order")))
 
 
 def model_table(wide: DataFrame) -> DataFrame:
@@ -109,7 +122,7 @@ def order_category_features(orders: DataFrame, customers: DataFrame, items: Data
     per item, so the table grows linearly with items.
     """
     wide = order_features(orders, customers, items, payments, raw_reviews, sellers, geo,
-                          drop_incomplete=True)
+                          drop_incomplete=True).drop("is_clean_order")
     encoded = FE.encode_categories(FE.group_long_tail_categories(items, products, translation, threshold))
     # A repeated item row or a category with two translations gives an item
     # several encoded rows; keep one, the most frequent label (lowest index).
@@ -360,3 +373,34 @@ def assemble_features(df: DataFrame, columns: list[str]) -> DataFrame:
     casted = df.select(*[c for c in df.columns if c not in columns],
                        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in columns])
     return _assembler(columns).transform(casted)
+
+
+CATEGORY_SUMMARY_FEATURES = ["delivered_in_days", "time_of_purchase", "month_of_purchase", "delivery_speed_flag", "delivery_distance_in_km",
+                             "installment_value", "high_installment_flag", "used_voucher", "review_score"]
+
+
+def category_logistic_summary(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """``term, category, value``: coefficients of the features and of each category's column, log loss, accuracy and ROC AUC.
+
+    The category columns add up to 1 like the intercept, so many sets of coefficients fit equally well; the fit
+    is judged by its loss. Missing features count as 0.
+    """
+    # One row per category.
+    names = dict(rows.groupBy("category_grouped_index").agg(F.first("category_grouped")).collect())
+    width = rows.agg(F.max(F.size("category_grouped_ohe"))).first()[0] or 0
+    features = CATEGORY_SUMMARY_FEATURES + [f"category_ohe_{i}" for i in range(width)]
+    wide = assemble_features(expand_one_hot(rows, "category_grouped_ohe", width), features).select("features", LABEL).cache()
+    try:
+        model = LogisticRegression(labelCol=LABEL, featuresCol="features", regParam=0.0, maxIter=500, tol=1e-10).fit(wide)
+        p = vector_to_array("probability")[1]
+        scored = model.transform(wide).select(F.col(LABEL).alias("label"), p.alias("probability"), F.when(p >= 0.5, 1).otherwise(0).alias("prediction"))
+        # The log of a chance of 0 has no value, so chances stay a hair away from it.
+        right = F.greatest(F.when(F.col("label") == 1, F.col("probability")).otherwise(1 - F.col("probability")), F.lit(1e-300))
+        loss, accuracy = scored.agg(F.avg(-F.log(right)), F.avg((F.col("label") == F.col("prediction")).cast("double"))).first()
+        auc = roc_auc(scored, "label", "probability").first()["roc_auc"]
+    finally:
+        wide.unpersist()
+    table = [("intercept", None, float(model.intercept)), ("log_loss", None, loss), ("train_accuracy", None, accuracy), ("train_auc", None, auc)]
+    for name, value in zip(features, model.coefficients.toArray()):
+        table.append((name, names.get(int(name[13:])) if name.startswith("category_ohe_") else None, float(value)))
+    return spark.createDataFrame(table, "term string, category string, value double")

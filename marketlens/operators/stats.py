@@ -199,3 +199,31 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
         F.try_divide(F.sum(wins), F.sum("_pos").cast("double") * F.sum("_neg").cast("double")).alias("roc_auc"),
         F.coalesce(F.sum("_pos"), F.lit(0)).cast("long").alias("positives"),
         F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("negatives"))
+
+
+def running_total(df: DataFrame, groups: list[str], order: str, amount: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over rows of the same group with a smaller value of ``order``.
+
+    There is one row per group and value. Rows are sorted by ranges, and the totals of the ranges
+    before are added, so no task sorts a whole group.
+    """
+    ranged = materialize(df.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id()))
+    sizes = ranged.groupBy(*groups, "_range").agg(F.sum(amount).alias("_size"))
+    before = sizes.select(*groups, "_range", (F.sum("_size").over(Window.partitionBy(*groups).orderBy("_range"))
+                                              - F.col("_size")).alias("_before"))
+    within = Window.partitionBy(*groups, "_range").orderBy(order)
+    return (ranged.join(before, [*groups, "_range"])
+            .withColumn(name, F.col("_before") + F.sum(amount).over(within) - F.col(amount)).drop("_range", "_before"))
+
+
+def roc_auc_by(scored: DataFrame, groups: list[str], label: str = "label", score: str = "score") -> DataFrame:
+    """``groups, roc_auc``: the exact area under each group's ROC curve, ties counting half; null if a class is missing.
+
+    Counted in whole numbers, so the result does not depend on how the rows are divided or ordered.
+    """
+    counts = scored.groupBy(*groups, F.col(score).cast("double").alias("_score")).agg(
+        F.count(F.when(F.col(label) == 1, 1)).alias("_pos"), F.count(F.when(F.col(label) == 0, 1)).alias("_neg"))
+    ranked = running_total(counts, groups, "_score", "_neg", "_below")
+    half_wins = F.col("_pos").cast("decimal(19,0)") * (2 * F.col("_below") + F.col("_neg"))
+    pairs = F.sum("_pos").cast("double") * F.sum("_neg").cast("double")
+    return ranked.groupBy(*groups).agg(F.try_divide(F.sum(half_wins).cast("double"), 2 * pairs).alias("roc_auc"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import analysis as A
 from marketlens.operators import cleaning as C
 from marketlens.operators import features as FE
+from marketlens.operators import loyalty as L
 from marketlens.sources.tables import MarketTables
 
 
@@ -179,3 +180,13 @@ def delivery_promise_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def seller_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.seller_concentration(seller_delivery_scorecard(spark, tables_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = MarketTables(spark, tables_dir)
+    return L.customer_rfm_scores(t.orders, t.customers, t.items)
+
+
+def time_to_second_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = MarketTables(spark, tables_dir)
+    return L.time_to_second_order(t.orders, t.customers, t.items, t.payments)

@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import cleaning as C
+from marketlens.operators import links as LK
 from marketlens.session import scratch_path
 from marketlens.sources.sinks import write_table
-from marketlens.sources.tables import MarketTables
+from marketlens.sources.tables import DEFAULT_TABLE_NAMES, MarketTables
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -80,3 +81,8 @@ def audit_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, C.clean_products(MarketTables(spark, tables_dir).products), "products")
+
+
+def audit_table_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = MarketTables(spark, tables_dir)
+    return LK.audit_table_links({name: t.table(name) for name in DEFAULT_TABLE_NAMES})

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from marketlens.operators import cleaning as C
 from marketlens.operators import evaluation as E
 from marketlens.plans import modeling as PM
-from marketlens.sources.sinks import _path_exists, new_run_id, write_table, write_versioned_report
+from marketlens.session import scratch_path
+from marketlens.sources.csv_exports import CsvExports
+from marketlens.sources.sinks import (RUN_ID_COLUMN, _path_exists, new_run_id, read_versioned_report, write_table,
+                                     write_versioned_report)
 from marketlens.sources.tables import DEFAULT_TABLE_NAMES, MarketTables
 
 
@@ -73,19 +76,49 @@ def clean_marketplace_tables(spark: SparkSession, tables_dir: str, out_dir: str
     return listing.join(counts, "table")
 
 
-def report_models(spark: SparkSession, scored: DataFrame, report_dir: str, run_id: str) -> DataFrame:
-    """Per model and split: accuracy, ROC AUC, per-class report; confusion matrices versioned."""
-    out = None
-    for model in ("random_forest", "logistic"):
-        for split in ("test", "validation"):
-            part = scored.filter((F.col("model") == model) & (F.col("split") == split)) \
-                .select("label", "prediction", F.col("probability").alias("score"))
-            metrics = E.evaluation_metrics(part).select(
-                F.lit(model).alias("model"), F.lit(split).alias("split"), "metric", "value")
-            out = metrics if out is None else out.unionByName(metrics)
-            if split == "test":
-                write_versioned_report(E.confusion_matrix(part), f"{report_dir}/{model}", run_id)
-    return out
+def clean_csv_exports(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Start from CSV exports: store typed and cleaned tables under ``out_dir``; count what was read and kept.
+
+    The exports hold the ten raw tables in the form of :mod:`marketlens.sources.csv_exports`. Each file is
+    parsed once; cleaning reads the typed copies. ``text_length`` counts the characters of all text
+    columns, so that a loss on the way shows.
+    """
+    out_dir = out_dir or scratch_path(spark, "csv-import")
+    exports = CsvExports(spark, exports_dir)
+    for logical, name in DEFAULT_TABLE_NAMES.items():
+        exports.table(logical).write.parquet(f"{out_dir}/typed/{name}.parquet")
+    t = MarketTables(spark, f"{out_dir}/typed")
+    cleaned = {"orders": C.clean_orders(t.orders), "customers": C.clean_customers(t.customers),
+               "items": C.clean_order_items(t.items), "payments": C.clean_payments(t.payments),
+               "reviews": C.clean_reviews(t.reviews, t.orders), "products": C.clean_products(t.products),
+               "geolocation": C.clean_geolocation(t.geolocation)}
+    report = None
+    for logical, name in DEFAULT_TABLE_NAMES.items():
+        read = t.table(logical)
+        kept = write_table(cleaned.get(logical, read), f"{out_dir}/clean/{name}.parquet", mode="error")
+        texts = [F.coalesce(F.length(f.name), F.lit(0)) for f in read.schema.fields if f.dataType.typeName() == "string"]
+        counts = (read.select(F.lit(1).alias("read"), sum(texts).alias("length"), F.lit(0).alias("kept"))
+                  .union(kept.select(F.lit(0), F.lit(0), F.lit(1)))
+                  .agg(F.sum("read").alias("rows_read"), F.sum("length").alias("text_length"), F.sum("kept").alias("rows_kept"))
+                  .na.fill(0).select(F.lit(name).alias("table_name"), "rows_read", "text_length", "rows_kept"))
+        report = counts if report is None else report.union(counts)
+    return report
+
+
+def _report(scored: DataFrame, report_dir: str) -> DataFrame:
+    """Store the report of both models under a new run identifier and read it back."""
+    run_id = new_run_id(scored.sparkSession)
+    write_versioned_report(E.model_report(scored, ["model", "split"]), report_dir, run_id)
+    return read_versioned_report(scored.sparkSession, report_dir, run_id).drop(RUN_ID_COLUMN)
+
+
+def report_trained_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How both trained models do on held-out orders, per split.
+
+    Each run's report, with its confusion counts, stays under its identifier; earlier runs
+    are left as they are. ``read_versioned_report`` returns the latest one unless a run is named.
+    """
+    return _report(PM.train_repeat_buyer_models(spark, tables_dir), f"{PM.work_dir(spark, tables_dir)}/reports")
 
 
 def end_to_end_repeat_buyer_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +126,4 @@ def end_to_end_repeat_buyer_run(spark: SparkSession, tables_dir: str) -> DataFra
     clean_dir = f"{PM.work_dir(spark, tables_dir)}/clean"
     clean_marketplace_tables(spark, tables_dir, clean_dir)
     PM.build_order_features(spark, clean_dir)
-    scored = PM.train_repeat_buyer_models(spark, clean_dir)
-    scored = write_table(scored, f"{PM.work_dir(spark, clean_dir)}/scored")
-    report_dir = f"{PM.work_dir(spark, clean_dir)}/reports"
-    return report_models(spark, scored, report_dir, new_run_id(spark))
+    return report_trained_models(spark, clean_dir)

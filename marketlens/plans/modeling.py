@@ -13,7 +13,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators import cleaning as C
+from marketlens.operators import evaluation as E
 from marketlens.operators import features as FE
+from marketlens.operators import forecast as FO
 from marketlens.operators import modeling as M
 from marketlens.operators.stats import correlation_with, dense_correlation_matrix, roc_auc
 from marketlens.plans.features import encode_categories
@@ -50,20 +53,26 @@ def _stage(spark: SparkSession, path: str, build) -> DataFrame:
 
 # --------------------------------------------------------------------------- feature job
 
-def build_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the wide per-order feature table (and the model table) and return the former."""
+def _order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The written feature table of all delivered orders."""
     t = MarketTables(spark, tables_dir)
-    root = work_dir(spark, tables_dir)
-    wide = _stage(spark, f"{root}/order_features", lambda: M.order_features(
+    return _stage(spark, f"{work_dir(spark, tables_dir)}/order_features", lambda: M.order_features(
         t.orders, t.customers, t.items, t.payments, t.reviews, t.sellers, t.geolocation))
-    _stage(spark, f"{root}/model_table_wide", lambda: M.model_table(wide))
-    return wide
+
+
+def build_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the wide per-order feature table and the model table; return the features of cleaned orders."""
+    model_table(spark, tables_dir)
+    return _order_features(spark, tables_dir).filter("is_clean_order").drop("is_clean_order")
 
 
 def model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The written feature table projected to six features and the label: what the models are trained on."""
-    build_order_features(spark, tables_dir)
-    return spark.read.parquet(f"{work_dir(spark, tables_dir)}/model_table_wide")
+    """The feature table projected to six features and the label: what the models are trained on.
+
+    It covers every delivered order, as predictions are wanted for orders with faulty times too.
+    """
+    return _stage(spark, f"{work_dir(spark, tables_dir)}/model_table_wide",
+                  lambda: M.model_table(_order_features(spark, tables_dir)))
 
 
 def build_order_category_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,6 +249,14 @@ def persist_and_rescore_model(spark: SparkSession, tables_dir: str) -> DataFrame
                                                  "reloaded_probability", "reloaded_prediction")
 
 
+def forest_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which features the saved (not refitted) forest relies on, judged on the test orders."""
+    forest = load_latest_model(spark, tables_dir, "random_forest")
+    test = order_model_rows(spark, tables_dir).filter(F.col("split") == "test").withColumn("label", F.col(M.LABEL))
+    return E.permutation_importance(test, M.MODEL_FEATURES,
+                                    lambda rows: M.score(forest, rows, ["feature", "repeat", "label"]))
+
+
 # --------------------------------------------------------------------------- in-sample summary
 
 def _summary_fit(spark: SparkSession, tables_dir: str):
@@ -264,3 +281,43 @@ def in_sample_logistic_summary(spark: SparkSession, tables_dir: str) -> DataFram
 def top_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, model = _summary_fit(spark, tables_dir)
     return M.top_coefficients(M.coefficient_table(spark, model, M.SUMMARY_FEATURES))
+
+
+def category_logistic_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and coefficients of an unpenalised logistic regression on order features and product categories, one row per item."""
+    t = MarketTables(spark, tables_dir)
+    features = M.delivered_order_features(t.orders, t.customers, t.items, t.payments, t.sellers, t.geolocation)
+    labels = (FE.repeat_buyers(t.orders, t.customers, t.items).select("customer_unique_id", M.LABEL)
+              .join(FE.customer_people(t.customers), "customer_unique_id").join(t.orders.select("order_id", "customer_id"), "customer_id")
+              .select("order_id", M.LABEL))
+    encoded = encode_categories(spark, tables_dir).select("order_id", "category_grouped", "category_grouped_index", "category_grouped_ohe")
+    reviews = M.order_review_score(C.clean_reviews(t.reviews, t.orders))
+    rows = (encoded.join(features.filter("delivered_in_days is not null"), "order_id").join(labels, "order_id")
+            .join(reviews, "order_id", "left"))
+    rows = write_table(rows, f"{work_dir(spark, tables_dir)}/category_summary_rows/{new_run_id(spark)}", mode="error")
+    return M.category_logistic_summary(spark, rows)
+
+
+# --------------------------------------------------------------------------- forecast
+
+def forecast_second_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance of a second order within 180 days of the first delivery; trained on earlier buyers, tested on later ones.
+
+    The fitted model is saved under a run id and loaded again to score. If all training labels agree, there
+    is nothing to fit and everybody gets that label.
+    """
+    t = MarketTables(spark, tables_dir)
+    features = M.delivered_order_features(t.orders, t.customers, t.items, t.payments, t.sellers, t.geolocation)
+    run_id, root = new_run_id(spark), f"{work_dir(spark, tables_dir)}/second_order"
+    rows = write_table(
+        FO.second_order_rows(t.orders, t.customers, t.items).join(features, "order_id", "left")
+        .select("customer_unique_id", "order_id", "split", "label",
+                *[F.coalesce(F.col(c).cast("double"), F.lit(FO.MISSING)).alias(c) for c in M.MODEL_FEATURES]),
+        f"{root}/rows/{run_id}", mode="error")
+    keep = ["customer_unique_id", "order_id", "split", "label"]
+    train = rows.filter(F.col("split") == "train")
+    labels = [r["label"] for r in train.select("label").distinct().collect()]
+    if len(labels) < 2:
+        return rows.select(*keep, F.lit(float(labels[0]) if labels else 0.0).alias("probability"))
+    persist_model(FO.fit_second_order(train, M.MODEL_FEATURES), f"{root}/models", run_id)
+    return M.score(load_model(spark, f"{root}/models", run_id), rows, keep).drop("prediction")

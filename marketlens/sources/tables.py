@@ -95,27 +95,27 @@ def read_parquet_typed(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   null_value: str = "") -> DataFrame:
+                   null_value: str = "", multi_line: bool = False) -> DataFrame:
     """Read a CSV table with a header into typed columns.
 
     With a schema the file is parsed once, without an inference pass; without
     one, types are inferred (a full extra scan, and zips lose leading zeros).
     ``null_value`` is the text that stands for a null (an empty field by default).
+    ``multi_line`` allows line breaks inside quotes; each file is then read by one task.
     """
-    reader = _csv_reader(spark, null_value)
+    reader = _csv_reader(spark, null_value, multi_line)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).csv(path)
 
 
-def read_csv_raw(spark: SparkSession, path: str, null_value: str = "") -> DataFrame:
+def read_csv_raw(spark: SparkSession, path: str, null_value: str = "", multi_line: bool = False) -> DataFrame:
     """Read a CSV table with a header, every column a string."""
-    return _csv_reader(spark, null_value).option("inferSchema", False).csv(path)
+    return _csv_reader(spark, null_value, multi_line).option("inferSchema", False).csv(path)
 
 
-def _csv_reader(spark: SparkSession, null_value: str = ""):
-    # Quoted multi-line values (review comments) and untrimmed text.
-    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+def _csv_reader(spark: SparkSession, null_value: str, multi_line: bool):
+    return (spark.read.option("header", True).option("multiLine", multi_line).option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", null_value))
 
@@ -142,7 +142,7 @@ class MarketTables:
         schema = SCHEMAS[logical]
         if self.file_format == "csv":
             if logical == "reviews":
-                return conform(read_csv_raw(self.spark, self.path(logical), self.csv_null_value), schema)
+                return conform(read_csv_raw(self.spark, self.path(logical), self.csv_null_value, multi_line=True), schema)
             return read_csv_typed(self.spark, self.path(logical), schema, self.csv_null_value)
         return read_parquet_typed(self.spark, self.path(logical), schema)
 

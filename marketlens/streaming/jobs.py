@@ -1,9 +1,9 @@
-"""Structured Streaming jobs: repeat buyers and hourly orders as data arrives.
+"""Structured Streaming jobs: repeat buyers, hourly orders and the order ledger as data arrives.
 
-Both jobs read a folder of Parquet files as an append-only stream, keep their
+The jobs read folders of Parquet files as append-only streams, keep their
 running aggregates in Spark's checkpointed state store (exactly-once across
-restarts) and upsert changed keys into a result folder (see
-:mod:`marketlens.streaming.upsert`). Stopping and restarting with the same
+restarts) and put changed keys in place in a current table (see
+:mod:`marketlens.streaming.current_table`). Stopping and restarting with the same
 checkpoint location neither loses nor double-counts rows.
 """
 
@@ -15,10 +15,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.operators.features import customer_people
 from marketlens.sources.tables import SCHEMAS
-from marketlens.streaming.upsert import read_upserted, upsert_batch
+from marketlens.streaming.current_table import read_current, replace_rows
 
-REPEAT_BUYER_COLUMNS = ["customer_unique_id", "num_orders", "total_purchase_value", "is_repeat_buyer"]
-HOURLY_COLUMNS = ["window_start", "window_end", "order_count", "delivered_count"]
+LEDGER_TABLES = ("orders", "items", "payments")
+
+
+def _start(updates: DataFrame, keys: list[str], result_dir: str, checkpoint_location: str) -> StreamingQuery:
+    """Process what is available, keeping ``result_dir`` current, then stop."""
+    return (updates.writeStream.outputMode("update")
+            .foreachBatch(lambda df, batch_id: replace_rows(df, batch_id, result_dir, keys))
+            .option("checkpointLocation", checkpoint_location)
+            .trigger(availableNow=True).start())
+
+
+def _arriving(spark: SparkSession, table: str, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 def repeat_buyer_updates(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -49,20 +63,13 @@ def start_repeat_buyers(spark: SparkSession, items_dir: str, orders: DataFrame,
                         result_dir: str, checkpoint_location: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start (or resume) the repeat-buyer stream; processes what is available, then stops."""
-    reader = spark.readStream.schema(SCHEMAS["items"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    updates = repeat_buyer_updates(reader.parquet(items_dir), orders, customers)
-    return (updates.writeStream.outputMode("update")
-            .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, result_dir))
-            .option("checkpointLocation", checkpoint_location)
-            .trigger(availableNow=True).start())
+    updates = repeat_buyer_updates(_arriving(spark, "items", items_dir, max_files_per_trigger), orders, customers)
+    return _start(updates, ["customer_unique_id"], result_dir, checkpoint_location)
 
 
 def read_repeat_buyers(spark: SparkSession, result_dir: str) -> DataFrame:
     """The current repeat-buyer table written by the stream."""
-    out = read_upserted(spark, result_dir, ["customer_unique_id"], REPEAT_BUYER_COLUMNS)
-    return out.filter(F.col("num_orders") > 0)
+    return read_current(spark, result_dir).filter(F.col("num_orders") > 0)
 
 
 def hourly_order_updates(orders: DataFrame) -> DataFrame:
@@ -83,15 +90,46 @@ def hourly_order_updates(orders: DataFrame) -> DataFrame:
 def start_hourly_orders(spark: SparkSession, orders_dir: str, result_dir: str, checkpoint_location: str,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start (or resume) the hourly-orders stream; processes what is available, then stops."""
-    reader = spark.readStream.schema(SCHEMAS["orders"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return (hourly_order_updates(reader.parquet(orders_dir)).writeStream.outputMode("update")
-            .foreachBatch(lambda df, batch_id: upsert_batch(df, batch_id, result_dir))
-            .option("checkpointLocation", checkpoint_location)
-            .trigger(availableNow=True).start())
+    updates = hourly_order_updates(_arriving(spark, "orders", orders_dir, max_files_per_trigger))
+    return _start(updates, ["window_start"], result_dir, checkpoint_location)
 
 
 def read_hourly_orders(spark: SparkSession, result_dir: str) -> DataFrame:
     """The current hourly-orders table written by the stream."""
-    return read_upserted(spark, result_dir, ["window_start"], HOURLY_COLUMNS)
+    return read_current(spark, result_dir)
+
+
+def order_ledger_updates(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Running amount due, amount paid and balance per order, whichever of the three streams comes first.
+
+    Copies are dropped by keys that the state store keeps for ever: items by order and number, payments as whole rows. So
+    no row is ever late. What is left adds up, whatever its order.
+    """
+    def entries(df: DataFrame, **values) -> DataFrame:
+        zero = F.lit(0).cast("decimal(28,2)")
+        columns = {"status": F.lit(None).cast("string"), "items": F.lit(0), "due": zero, "paid": zero} | values
+        return df.select("order_id", *[c.alias(name) for name, c in columns.items()])
+
+    def money(column: str):
+        return F.coalesce(F.col(column), F.lit(0)).cast("decimal(28,2)")
+
+    rows = (entries(orders, status=F.col("order_status"))
+            .union(entries(items.dropDuplicates(["order_id", "order_item_id"]), items=F.lit(1),
+                           due=(money("price") + money("freight_value")).cast("decimal(28,2)")))
+            .union(entries(payments.dropDuplicates(payments.columns), paid=money("payment_value"))))
+    due, paid = F.sum("due").cast("decimal(28,2)"), F.sum("paid").cast("decimal(28,2)")
+    return rows.groupBy("order_id").agg(
+        F.max("status").alias("order_status"), F.sum("items").cast("long").alias("items"), due.alias("amount_due"),
+        paid.alias("amount_paid"), (paid - due).cast("decimal(28,2)").alias("balance"))
+
+
+def start_order_ledger(spark: SparkSession, folders: dict[str, str], result_dir: str, checkpoint_location: str,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start (or resume) the ledger over the ``orders``, ``items`` and ``payments`` folders; processes what is available, then stops."""
+    streams = [_arriving(spark, table, folders[table], max_files_per_trigger) for table in LEDGER_TABLES]
+    return _start(order_ledger_updates(*streams), ["order_id"], result_dir, checkpoint_location)
+
+
+def read_order_ledger(spark: SparkSession, result_dir: str) -> DataFrame:
+    """The current ledger, one row per order."""
+    return read_current(spark, result_dir)

@@ -8,6 +8,8 @@ from marketlens.operators import analysis as AN
 from marketlens.operators import cleaning as C
 from marketlens.operators import evaluation as EV
 from marketlens.operators import features as FE
+from marketlens.operators import links as LI
+from marketlens.operators import loyalty as LO
 from marketlens.plans import analysis as PA
 from marketlens.plans import cleaning as PC
 from marketlens.plans import evaluation as PE
@@ -64,6 +66,9 @@ CASES = [
     (PA.category_repeat_rate, AN.CATEGORY_REPEAT_RATE_SQL),
     (PA.delivery_promise_accuracy, AN.DELIVERY_PROMISE_ACCURACY_SQL),
     (PA.seller_concentration, AN.SELLER_CONCENTRATION_SQL),
+    (PA.customer_rfm_scores, LO.CUSTOMER_RFM_SCORES_SQL),
+    (PA.time_to_second_order, LO.TIME_TO_SECOND_ORDER_SQL),
+    (PC.audit_table_links, LI.AUDIT_TABLE_LINKS_SQL),
     (PE.voucher_rule_scores, EV.VOUCHER_RULE_SCORES_SQL),
     (PE.confusion_matrix, EV.CONFUSION_MATRIX_SQL),
     (PE.accuracy_by_split, EV.ACCURACY_BY_SPLIT_SQL),
