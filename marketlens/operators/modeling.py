@@ -15,11 +15,15 @@ Design points that keep this distributed and reproducible:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from decimal import Decimal
 from multiprocessing.pool import ThreadPool
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -32,7 +36,7 @@ from marketlens.operators import cleaning as C
 from marketlens.operators import features as FE
 from marketlens.operators.features import customer_people
 from marketlens.operators.stats import roc_auc
-from marketlens.session import materialize
+from marketlens.session import materialize, scratch_path
 
 LABEL = "is_repeat_buyer"
 MODEL_FEATURES = ["installment_value", "high_installment_flag", "used_voucher", "delivered_in_days",
@@ -201,27 +205,65 @@ def _on_folds(train: DataFrame, folds: int, keys: list, measure, parallelism: in
     return sums
 
 
-def grown_forest_accuracy(fit: DataFrame, held_out: DataFrame, rf: RandomForestClassifier,
-                          num_trees: list[int]) -> tuple[dict[int, float], int]:
-    """Held-out accuracy of forests of each size in ``num_trees``, and the depth of the deepest tree.
+@dataclass
+class ForestNodes:
+    """All nodes of a forest as columns, tree by tree; a leaf is its own child."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    share: np.ndarray                                  # of class 1 among the training rows of the node
+
+    @classmethod
+    def of(cls, spark: SparkSession, forest: RandomForestClassificationModel) -> ForestNodes:
+        path = scratch_path(spark, "forests")
+        forest.write().save(path)
+        n, stats = F.col("nodeData"), F.col("nodeData.impurityStats")
+        nodes = (spark.read.parquet(f"{path}/data").orderBy("treeID", "nodeData.id")
+                 .select("treeID", n["leftChild"], n["rightChild"], n["split"]["featureIndex"],
+                         F.get(n["split"]["leftCategoriesOrThreshold"], 0), stats[1] / (stats[0] + stats[1])).toArrow())
+        tree, left, right, feature, threshold, share = (c.fill_null(0).to_numpy() for c in nodes.columns)
+        roots = np.flatnonzero(np.append(True, tree[1:] != tree[:-1]))
+        place, first = np.arange(len(tree)), roots[np.cumsum(np.append(False, tree[1:] != tree[:-1]))]
+        return cls(roots, np.maximum(feature, 0), threshold, np.where(left < 0, place, first + left),
+                   np.where(right < 0, place, first + right), share)
+
+    def predictions(self, x: np.ndarray, sizes: list[int], depths: list[int]) -> dict[tuple[int, int], np.ndarray]:
+        """Whether each row of ``x`` is of class 1, by the first ``size`` trees cut off at each ``depth``."""
+        found, rows = {}, np.arange(len(x))[:, None]
+        at = np.repeat(self.roots[None, :], len(x), axis=0)
+        for level in range(max(depths) + 1):
+            if level in depths:
+                votes = np.cumsum(self.share[at], axis=1)
+                found |= {(size, level): votes[:, size - 1] > size / 2 for size in sizes}
+            at = np.where(x[rows, self.feature[at]] <= self.threshold[at], self.left[at], self.right[at])
+        return found
+
+
+def grown_forest_accuracy(fit: DataFrame, held_out: DataFrame, rf: RandomForestClassifier, sizes: list[int],
+                          depths: list[int]) -> dict[tuple[int, int], float]:
+    """Held-out accuracy of forests of each size and depth, from one fit of the largest and deepest.
 
-    A forest grows by adding trees with other seeds, so the largest size pays for all
-    others. The votes of the parts add up to those of the whole forest.
+    Trees are grown from the root down and independently of each other. So a smaller forest is the first trees of a larger
+    one, and a shallower tree is a deeper one cut off.
     """
-    sizes, parts, deepest = sorted(num_trees), [], 0
-    for before, size in zip([0, *sizes], sizes):
-        part = rf.copy({rf.numTrees: size - before, rf.seed: rf.getSeed() + before}).fit(fit)
-        deepest = max([deepest, *(tree.depth for tree in part.trees)])
-        parts.append(part)
-    votes = held_out
-    for i, part in enumerate(parts):
-        votes = (part.setRawPredictionCol(f"raw_{i}").setProbabilityCol("").setPredictionCol("").transform(votes)
-                 .withColumn(f"votes_{i}", vector_to_array(f"raw_{i}")))
-    right = []
-    for i in range(len(parts)):
-        no, yes = (sum(F.col(f"votes_{k}")[c] for k in range(i + 1)) for c in (0, 1))
-        right.append(F.avg((F.when(yes > no, 1).otherwise(0) == F.col(LABEL)).cast("double")))
-    return {size: value or 0.0 for size, value in zip(sizes, votes.agg(*right).first())}, deepest
+    spark = fit.sparkSession
+    nodes = spark.sparkContext.broadcast(ForestNodes.of(spark, rf.copy({rf.numTrees: max(sizes), rf.maxDepth: max(depths)}).fit(fit)))
+    candidates = [(size, depth) for size in sizes for depth in depths]
+
+    def count_right(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, len(b), 1000)):
+            label = batch.column(1).to_numpy(zero_copy_only=False) == 1
+            found = nodes.value.predictions(np.array(batch.column(0).to_pylist(), float), sizes, depths)
+            right = [int((found[c] == label).sum()) for c in candidates]
+            yield pa.RecordBatch.from_arrays([pa.array([right], pa.list_(pa.int64())), pa.array([len(batch)], pa.int64())], ["right", "rows"])
+
+    counts = (held_out.select(vector_to_array("features").alias("x"), F.col(LABEL).cast("int"))
+              .mapInArrow(count_right, "right array<long>, rows long")
+              .agg(F.sum("rows"), *[F.sum(F.col("right")[i]) for i in range(len(candidates))]).first())
+    return {c: (n or 0) / (counts[0] or 1) for c, n in zip(candidates, counts[1:])}
 
 
 def tune_random_forest(spark: SparkSession, train: DataFrame, features: list[str] | None = None,
@@ -229,11 +271,9 @@ def tune_random_forest(spark: SparkSession, train: DataFrame, features: list[str
                        parallelism: int = 8):
     """Grid search of forests by k-fold accuracy on ``fold``; the best is refitted.
 
-    ``train`` carries the features, the label, ``weight`` and ``fold``. Each
-    fold grows one forest per depth and leaf size, from the deepest down; where no
-    tree is deeper than the next depth allows, that depth's forest is the same
-    one. Returns (fitted pipeline model, table of candidates with
-    ``cv_accuracy`` and ``chosen``).
+    ``train`` carries the features, the label, ``weight`` and ``fold``. Each fold grows one forest per leaf
+    size, which gives the figures of all tree counts and depths. Returns (fitted pipeline model, table of
+    candidates with ``cv_accuracy`` and ``chosen``).
     """
     grid = {"num_trees": (100, 200, 500), "max_depth": (10, 20, 30), "min_instances": (1, 2, 4)} | (grid or {})
     assembler = _assembler(features or MODEL_FEATURES)
@@ -244,13 +284,9 @@ def tune_random_forest(spark: SparkSession, train: DataFrame, features: list[str
                                 cacheNodeIds=True)
 
     def measure(fit: DataFrame, held_out: DataFrame, leaf: int) -> dict:
-        found, deepest, scores = {}, None, {}
-        for depth in sorted(grid["max_depth"], reverse=True):
-            if deepest is None or deepest > depth:
-                scores, deepest = grown_forest_accuracy(
-                    fit, held_out, rf.copy({rf.maxDepth: depth, rf.minInstancesPerNode: leaf}), list(grid["num_trees"]))
-            found |= {(n, depth, leaf): value for n, value in scores.items()}
-        return found
+        found = grown_forest_accuracy(fit, held_out, rf.copy({rf.minInstancesPerNode: leaf}),
+                                      list(grid["num_trees"]), list(grid["max_depth"]))
+        return {(size, depth, leaf): value for (size, depth), value in found.items()}
 
     accuracy = _on_folds(assembler.transform(train), folds, list(grid["min_instances"]), measure, parallelism)
     best = max(accuracy, key=accuracy.get)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import modeling as M
 from marketlens.plans.modeling import work_dir
-from marketlens.session import ensure_checkpoint_dir, scratch_path
+from marketlens.session import ensure_checkpoint_dir, materialize, scratch_path
 from marketlens.sources.sinks import load_model, persist_model
 
 
@@ -22,13 +22,20 @@ def test_seventy_percent_of_ninety_is_sixty_three(spark):
     assert counts == {"train": 63, "test": 13, "validation": 14}
 
 
-def test_forest_of_each_size_is_scored_from_its_parts(spark):
-    rows = spark.range(200).select((F.col("id") % 10).cast("double").alias("x"), F.lit(1.0).alias("weight"),
-                                   (F.col("id") % 10 > 4).cast("int").alias(M.LABEL))
-    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
-    rf = RandomForestClassifier(labelCol=M.LABEL, weightCol="weight", maxDepth=4, seed=1)
-    accuracy, deepest = M.grown_forest_accuracy(rows, rows, rf, [7, 3])
-    assert accuracy == {3: 1.0, 7: 1.0} and 1 <= deepest <= 4
+def test_parts_of_a_forest_predict_like_forests_of_their_own(spark):
+    """Invented rows whose label depends on three columns and some noise."""
+    u = [F.rand(seed=i) for i in range(4)]
+    rows = materialize(spark.range(600).select(*[c.alias(f"x{i}") for i, c in enumerate(u)], F.lit(1.0).alias("weight"))
+                       .withColumn(M.LABEL, (F.col("x0") + F.col("x1") * F.col("x2") + F.col("x3") / 3 > 0.9).cast("int")))
+    rows = VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="features").transform(rows)
+    rf = RandomForestClassifier(labelCol=M.LABEL, weightCol="weight", maxDepth=8, numTrees=9, seed=1, featureSubsetStrategy="all")
+    found = M.grown_forest_accuracy(rows, rows, rf, [4, 9], [0, 2, 8])
+    assert found[4, 0] == found[9, 0] < found[9, 2] < found[9, 8]
+    for size, depth in [(9, 8), (9, 2), (4, 8), (4, 2)]:
+        # Where every split looks at all features, chance only picks the rows of a tree.
+        alone = rf.copy({rf.maxDepth: depth, rf.numTrees: size}).fit(rows).transform(rows)
+        share = alone.agg(F.avg((F.col("prediction") == F.col(M.LABEL)).cast("double"))).first()[0]
+        assert found[size, depth] == pytest.approx(share, abs=0.0 if size == 9 else 0.05)
 
 
 def test_saved_model_loads_in_another_session(spark):
