@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -29,6 +30,20 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 SETTLED = "\u0530"
 
 
+def settled_words() -> re.Pattern:
+    """:data:`WORD` for texts below :data:`SETTLED`, with the characters of each class written out.
+
+    The standard library's expressions know no classes of letters and digits, but search much faster.
+    """
+    kinds = {kind: "".join(re.escape(c) for c in map(chr, range(ord(SETTLED))) if unicodedata.category(c)[0] == kind) for kind in "LN"}
+    letters, digits, space = kinds["L"], kinds["N"], "\t-\r \x85\xa0"
+    return re.compile(f"'s|'t|'re|'ve|'m|'ll|'d| ?[{letters}]+| ?[{digits}]+| ?[^{space}{letters}{digits}]+"
+                      f"|[{space}]+(?![^{space}])|[{space}]+")
+
+
+SETTLED_WORD, UNSETTLED = settled_words(), re.compile(f"[{SETTLED}-\U0010ffff]")
+
+
 def default_tokenizer() -> str:
     """``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -58,12 +73,31 @@ class UnevenSpaces(Exception):
     """A piece of text that starts with white space depends on what stands before it."""
 
 
-class Memo(dict):
-    """What ``compute`` returns for a space and a word, in two generations.
+class PartMemo(dict):
+    """What ``compute`` returns for a part of a text, in two generations.
 
     A full generation becomes the older one, and what is used again moves on.
     """
 
+    def __init__(self, compute: Callable, size: int = MAX_WORDS):
+        super().__init__()
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, part: str):
+        found = self.older.get(part)
+        if found is None:
+            found = self.compute(part)
+        if len(part) <= MAX_WORD_LENGTH:
+            if len(self) >= self.size:
+                self.older = dict(self)
+                self.clear()
+            self[part] = found
+        return found
+
+
+class Memo(dict):
+    """What ``compute`` returns for a space and a word, in two generations like those of :class:`PartMemo`."""
+
     def __init__(self, compute: Callable, size: int = MAX_WORDS):
         super().__init__()
         self.compute, self.size, self.older = compute, size, {}
@@ -112,6 +146,7 @@ class WordIds:
                         and cut.use_regex and not cut.add_prefix_space)
         self.model, self.names = self.tokenizer.model, {b: c for c, b in byte_names().items()}
         self.part = lru_cache(MAX_PARTS)(self._part)
+        self.parts = PartMemo(self._part)
         self.memo = Memo(self._word)
 
     def _part(self, part: str) -> bytes:
@@ -134,6 +169,8 @@ class WordIds:
         if not self.by_word or any(t in text for t in self.added):
             found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
             return np.array(found[0].ids, "<u4").tobytes()
+        if not UNSETTLED.search(text):
+            return b"".join(map(self.parts.__getitem__, SETTLED_WORD.findall(text)))
         first, rest = self.memo.of_text(text)
         return (self._word(first) if first else b"") + b"".join(rest)
 
