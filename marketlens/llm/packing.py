@@ -1,13 +1,11 @@
 """Best-fit packing of tokenised documents into sequences of a fixed capacity.
 
 Lengths and gaps are integers up to the capacity, and pieces of one length are
-interchangeable. So the bulk-synchronous sweep works on classes: pieces are
-range-sorted by length, longest first, and each step places a whole class. It
-sweeps the gaps from the smallest that is large enough (the successor),
-gives the n-th piece to the n-th place, and returns what is left of each gap
-to the gaps of its new size. The class table has at most ``capacity`` rows
+interchangeable. So one sweep on the driver, longest pieces first, places whole
+classes of equal length: each takes the smallest gaps that are large enough, and what is left of
+a gap becomes one of its new size. The class table has at most ``capacity`` rows
 however many documents there are; every piece finds its own place by its rank
-within its length, in a join that Spark distributes.
+within its length, in a join that Spark distributes. A full piece is a sequence of its own and needs no rank.
 """
 
 from __future__ import annotations
@@ -107,8 +105,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "packing")
-    tokenised_pieces(docs, tokenizer, end_id, capacity, id_column, text_column).write.parquet(path)
+    (tokenised_pieces(docs, tokenizer, end_id, capacity, id_column, text_column)
+     .withColumn("number", F.monotonically_increasing_id()).write.parquet(path))
     pieces = spark.read.parquet(path)
+    places = ["doc_id", "piece", "start", "length", "ids"]
+    # Numbers below zero are no sequences of the sweep.
+    full = pieces.filter(F.col("length") == capacity).select(
+        *places, (-1 - F.col("number")).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.filter(F.col("length") < capacity).drop("number")
     # At most one row per length, 1 to capacity.
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = spark.createDataFrame(place_classes(counts, capacity), RUN_SCHEMA)
@@ -116,6 +120,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: i
     after = F.col("rank") - F.col("first_rank")
     return (ranked.join(F.broadcast(runs), (F.col("length") == F.col("run_length"))
                         & (after >= 0) & (after < F.col("n_pieces")))
-            .select("doc_id", "piece", "start", "length", "ids",
-                    (F.col("first_sequence") + F.floor(after / F.col("per_sequence"))).alias("sequence_id"),
-                    (F.col("first_offset") + after % F.col("per_sequence") * F.col("length")).alias("offset")))
+            .select(*places, (F.col("first_sequence") + F.floor(after / F.col("per_sequence"))).alias("sequence_id"),
+                    (F.col("first_offset") + after % F.col("per_sequence") * F.col("length")).alias("offset"))
+            .union(full))
