@@ -13,11 +13,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 #: Buckets for hashed three-byte sequences; a few summary measures follow them.
 BUCKETS = 1024
@@ -148,8 +147,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
 
 def score_of(text: Column, model: QualityModel) -> Column:
     """Quality score of a text column, 0 to 1; null and empty texts get one too."""
-    @pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(model.scores(features(t)[None])[0]) for t in texts], dtype="float64")
+    @arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([float(model.scores(features(t.as_py())[None])[0]) for t in texts], pa.float64())
 
     return score(text)

@@ -287,3 +287,70 @@ def test_all_documents_stay_without_trusted_texts(spark, docs):
 def test_checksums_of_ids_are_unsigned_and_little_endian():
     assert zlib.crc32(word_ids(default_tokenizer()).encode("a b")) == zlib.crc32(
         np.array(library_ids("a b"), "<u4").tobytes())
+
+
+# --------------------------------------------------------------------------- pipeline
+
+@pytest.fixture(scope="module")
+def named_docs(spark, texts):
+    """``cut``, ``n_lines`` and ``kept_text`` are names that operators give to their own results."""
+    rows = [(i, t, 7, f"own {i}", None, -1) for i, t in texts.items()]
+    return spark.createDataFrame(rows, "doc_id long, text string, n_lines int, kept_text string, cut string, n_chars int").repartition(3)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_common_lines, corpus_pipeline.keep_one_of_near_duplicates,
+                                   corpus_pipeline.remove_repeated_passages])
+def test_stages_keep_columns_that_share_a_name_with_results(spark, named_docs, texts, stage):
+    found = stage(spark, named_docs, "").collect()
+    assert found and found[0].__fields__ == named_docs.columns
+    for r in found:
+        assert (r["n_lines"], r["kept_text"], r["cut"]) == (7, f"own {r['doc_id']}", None)
+        assert stage is corpus_pipeline.keep_one_of_near_duplicates or r["n_chars"] == len(r["text"])
+    assert stage(spark, named_docs.limit(0), "").count() == 0
+
+
+def test_pipeline_packs_what_every_stage_kept(spark, named_docs, texts):
+    """Without labels the first stage keeps all; each stage here works on what the one before it returned."""
+    folder = scratch_path(spark, "test-corpus")
+    named_docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    docs = named_docs
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, folder)
+    kept = {r["doc_id"]: r["text"] for r in docs.select("doc_id", "text").collect()}
+    pieces: dict[int, dict] = {}
+    for r in corpus_pipeline.run(spark, folder).collect():
+        pieces.setdefault(r["doc_id"], {})[r["piece"]] = r["ids"]
+    ids = {i: np.frombuffer(b"".join(p[k] for k in sorted(p)), "<u4").tolist() for i, p in pieces.items()}
+    assert ids == {i: [*library_ids(t), 2] for i, t in kept.items()} and 0 < len(kept) < len(texts)
+
+
+def test_best_fit_places_equal_a_plain_search():
+    rng = np.random.default_rng(3)
+    for _ in range(50):
+        lengths = rng.integers(1, 21, rng.integers(1, 60)).tolist()
+        gaps: list[int] = []
+        for n in sorted(lengths, reverse=True):
+            fitting = [g for g in gaps if g >= n]
+            gap = min(fitting) if fitting else 20
+            if fitting:
+                gaps.remove(gap)
+            gaps.append(gap - n)
+        runs = packing.place_classes(Counter(lengths), 20)
+        assert max(first + -(-n // each) for _, _, n, each, first, _ in runs) == len(gaps)
+
+
+def test_shards_equal_a_plain_jump_hash(spark):
+    """The published loop, over the same 64-bit hash of the key."""
+    def jump(key: int, shards: int) -> int:
+        b, j = -1, 0
+        while j < shards:
+            b, key = j, (key * 2862933555777941757 + 1) % 2 ** 64
+            j = int((b + 1) * (2 ** 31 / ((key >> 33) + 1)))
+        return b
+
+    docs = spark.createDataFrame([(i, 1, "x") for i in [*range(500), None, None]], "doc_id long, slot int, shard string")
+    rows = sharding.assign_shards(docs, 16).withColumn("h", F.xxhash64("doc_id")).collect()
+    assert len(rows) == 502
+    assert all((r["shard"], r["grown_shard"]) == (jump(r["h"] % 2 ** 64, 16), jump(r["h"] % 2 ** 64, 17)) for r in rows)
+    assert sharding.assign_shards(docs.limit(0), 16).count() == 0
