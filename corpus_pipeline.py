@@ -4,10 +4,15 @@ Each stage takes ``(spark, docs, tables_dir)``, works on all documents that the
 before it kept, and returns them with the columns of ``documents``; the last
 returns packed pieces. :func:`run` stores every stage's result as Parquet and
 continues from the stored table, so a lost executor costs one stage at most.
+
+A null text counts as empty, and a stage that changes texts returns empty ones. Documents may have any
+columns besides ``doc_id`` and ``text``; they stay as they are, but for ``n_chars``, which follows the text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +21,19 @@ from marketlens.llm.word_ids import default_tokenizer
 from marketlens.session import scratch_path
 
 
-def _with_text(docs: DataFrame, changed: DataFrame, text: Column) -> DataFrame:
-    """``changed`` with the columns of ``docs``, a new text and its length."""
-    new = changed.withColumn("text", text)
+#: Rows that travel to Python workers at once. Texts can be very long, and whole documents wait for their results.
+ROWS_PER_BATCH = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def _with_changed_text(docs: DataFrame, change: Callable[[DataFrame], DataFrame], text: Column) -> DataFrame:
+    """``docs`` with the texts that ``text`` reads from the result of ``change``, and their length.
+
+    Other columns have names of their own meanwhile, so they can't be taken for those that ``change`` adds.
+    """
+    set_aside = {c: f"__own_{i}" for i, c in enumerate(docs.columns) if c not in ("doc_id", "text")}
+    new = change(docs.withColumnsRenamed(set_aside)).withColumn("text", text)
+    new = new.select("doc_id", "text", *[F.col(mine).alias(c) for c, mine in set_aside.items()])
     if "n_chars" in docs.columns:
         new = new.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return new.select(docs.columns)
@@ -38,7 +53,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that at least ten documents share."""
-    return _with_text(docs, line_dedup.drop_common_lines(docs), F.col("kept_text"))
+    return _with_changed_text(docs, line_dedup.drop_common_lines, F.col("kept_text"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -48,8 +63,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove passages of 400 bytes or more that occur elsewhere; characters cut in half go too."""
-    cut = passage_dedup.remove_repeated_passages(docs)
-    return _with_text(docs, cut, passage_dedup.as_text(F.col("cut.kept")))
+    return _with_changed_text(docs, passage_dedup.remove_repeated_passages, passage_dedup.as_text(F.col("cut.kept")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -69,8 +83,13 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All stages over ``documents``; returns the packed pieces."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    for _, stage in STAGES:
-        path = scratch_path(spark, "corpus")
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    before = spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, ROWS_PER_BATCH)
+    try:
+        for _, stage in STAGES:
+            path = scratch_path(spark, "corpus")
+            stage(spark, docs, tables_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
     return docs
