@@ -18,6 +18,7 @@ from marketlens.operators.features import (
     DELIVERY_SPEED_SQL,
     DELIVERY_TIME_SQL,
     GROUP_LONG_TAIL_CATEGORIES_SQL,
+    HIGH_INSTALLMENT_FLAG_EXACT_SQL,
     REPEAT_BUYERS_SQL,
     TRANSLATE_CATEGORIES_SQL,
     customer_people,
@@ -216,6 +217,16 @@ def installment_repeat_counts(behaviour: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("payment_rows"))
 
 
+# With exact quartiles; the jobs use approximate ones.
+INSTALLMENT_REPEAT_COUNTS_EXACT_SQL = f"""
+WITH f AS ({HIGH_INSTALLMENT_FLAG_EXACT_SQL}), b AS ({REPEAT_BUYERS_SQL})
+SELECT high_installment_flag, is_repeat_buyer, count(*) AS payment_rows
+FROM f JOIN market_orders USING (order_id)
+JOIN (SELECT DISTINCT customer_id, customer_unique_id FROM shoppers) USING (customer_id) JOIN b USING (customer_unique_id)
+GROUP BY ALL
+"""
+
+
 def installment_repurchase_rate(behaviour: DataFrame) -> DataFrame:
     """Per installment flag: rows, rows of repeat buyers and their ratio."""
     return (behaviour.groupBy("high_installment_flag")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import haversine_km, money_quotient, whole_days_between
-from marketlens.session import materialize
+from marketlens.session import materialize, stored
 
 
 # --------------------------------------------------------------------------- delivery
@@ -269,13 +269,13 @@ def high_installment_flag(clean: DataFrame, relative_error: float = 0.001,
     fences; the means of the capped columns come from non-voucher rows with a
     positive value. The flag is 0 for sequence 0, else 1 when capped count >=
     its mean or capped value <= its mean (both inclusive), else 0. The input is
-    checkpointed once because the statistics need two passes before the rows.
+    stored once because the statistics need two passes before the rows.
     """
     cols = ["installment_value", "payment_installments"]
     base = payment_installment_features(clean)
     if materialize_input:
         # Three passes (quartiles, means, rows) read one stored copy.
-        base = materialize(base)
+        base = stored(base)
     capped = iqr_cap(base, cols, relative_error=relative_error)
     eligible = (F.col("payment_value") > 0) & (F.col("used_voucher") == 0)
     means = capped.agg(

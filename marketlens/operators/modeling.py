@@ -76,7 +76,7 @@ def delivered_order_features(orders: DataFrame, customers: DataFrame, items: Dat
     times = FE.delivery_time(orders)
     distance = order_distance(FE.delivery_distance(orders, items, customers, sellers, geo))
     pay = order_payment_features(FE.high_installment_flag(C.clean_payments(payments)))
-    return (times.select("order_id", "time_of_purchase", "month_of_purchase").join(FE.delivery_speed(times), "order_id")
+    return (times.select("order_id", "order_purchase_timestamp", "time_of_purchase", "month_of_purchase").join(FE.delivery_speed(times), "order_id")
             .join(distance, "order_id", "left").join(pay, "order_id", "left"))
 
 

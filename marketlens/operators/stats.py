@@ -91,7 +91,7 @@ def gaussian_kde(df: DataFrame, group: str, value: str, points: int = 200) -> Da
              .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
     rows = (df.filter(v.isNotNull())
             .select(F.col(group).cast("long").alias("group_key"), v.alias("_x"))
-            .join(stats.select(F.col(group).cast("long").alias("group_key"), "_n", "_h", "_min", "_max"),
+            .join(F.broadcast(stats.select(F.col(group).cast("long").alias("group_key"), "_n", "_h", "_min", "_max")),
                   "group_key"))
 
     def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,19 +201,24 @@ def roc_auc(scored: DataFrame, label: str = "label", score: str = "score") -> Da
         F.coalesce(F.sum("_neg"), F.lit(0)).cast("long").alias("negatives"))
 
 
-def running_total(df: DataFrame, groups: list[str], order: str, amount: str, name: str) -> DataFrame:
-    """Add ``name``: the sum of ``amount`` over rows of the same group with a smaller value of ``order``.
+def running_totals(df: DataFrame, groups: list[str], order: str, totals: dict[str, str]) -> DataFrame:
+    """Add each of ``totals``: the sum of the column it names over rows of the same group with a smaller value of ``order``.
 
     There is one row per group and value. Rows are sorted by ranges, and the totals of the ranges
     before are added, so no task sorts a whole group.
     """
     ranged = materialize(df.repartitionByRange(*groups, order).withColumn("_range", F.spark_partition_id()))
-    sizes = ranged.groupBy(*groups, "_range").agg(F.sum(amount).alias("_size"))
-    before = sizes.select(*groups, "_range", (F.sum("_size").over(Window.partitionBy(*groups).orderBy("_range"))
-                                              - F.col("_size")).alias("_before"))
+    before = Window.partitionBy(*groups).orderBy("_range")
+    sizes = ranged.groupBy(*groups, "_range").agg(*[F.sum(c).alias(f"_before_{name}") for name, c in totals.items()])
+    offsets = sizes.select(*groups, "_range", *[(F.sum(c).over(before) - F.col(c)).alias(c) for c in (f"_before_{n}" for n in totals)])
     within = Window.partitionBy(*groups, "_range").orderBy(order)
-    return (ranged.join(before, [*groups, "_range"])
-            .withColumn(name, F.col("_before") + F.sum(amount).over(within) - F.col(amount)).drop("_range", "_before"))
+    sums = [(F.col(f"_before_{name}") + F.sum(c).over(within) - F.col(c)).alias(name) for name, c in totals.items()]
+    return ranged.join(offsets, [*groups, "_range"]).select(*df.columns, *sums)
+
+
+def running_total(df: DataFrame, groups: list[str], order: str, amount: str, name: str) -> DataFrame:
+    """:func:`running_totals` of one column."""
+    return running_totals(df, groups, order, {name: amount})
 
 
 def roc_auc_by(scored: DataFrame, groups: list[str], label: str = "label", score: str = "score") -> DataFrame:

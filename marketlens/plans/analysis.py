@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.operators import analysis as A
 from marketlens.operators import cleaning as C
 from marketlens.operators import features as FE
+from marketlens.operators import history as H
 from marketlens.operators import loyalty as L
 from marketlens.sources.tables import MarketTables
 
@@ -190,3 +191,8 @@ def customer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def time_to_second_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = MarketTables(spark, tables_dir)
     return L.time_to_second_order(t.orders, t.customers, t.items, t.payments)
+
+
+def next_category_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = MarketTables(spark, tables_dir)
+    return H.next_category_offers(t.orders, t.customers, t.items, t.products)

@@ -9,6 +9,7 @@ recomputed, so a failed run restarts from the last completed stage.
 from __future__ import annotations
 
 import hashlib
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from marketlens.operators import cleaning as C
 from marketlens.operators import evaluation as E
 from marketlens.operators import features as FE
 from marketlens.operators import forecast as FO
+from marketlens.operators import history as H
 from marketlens.operators import modeling as M
 from marketlens.operators.stats import correlation_with, dense_correlation_matrix, roc_auc
 from marketlens.plans.features import encode_categories
@@ -211,9 +213,10 @@ def load_latest_model(spark: SparkSession, tables_dir: str, name: str):
 
 
 def train_repeat_buyer_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tune and save both models, then score every held-out order with each."""
-    tune_random_forest(spark, tables_dir)
-    tune_logistic(spark, tables_dir)
+    """Tune and save both models side by side, then score every held-out order with each."""
+    training_rows(spark, tables_dir)
+    with ThreadPool(2) as pool:
+        pool.map(lambda search: search(spark, tables_dir), (tune_random_forest, tune_logistic), chunksize=1)
     held = order_model_rows(spark, tables_dir).filter(F.col("split") != "train")
     keep = ["order_id", "customer_unique_id", "split", F.col(M.LABEL).alias("label")]
     out = None
@@ -298,6 +301,20 @@ def category_logistic_summary(spark: SparkSession, tables_dir: str) -> DataFrame
     return M.category_logistic_summary(spark, rows)
 
 
+def monthly_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's orders have moved away from all earlier ones, per model feature."""
+    t = MarketTables(spark, tables_dir)
+    return H.monthly_feature_drift(M.delivered_order_features(t.orders, t.customers, t.items, t.payments, t.sellers, t.geolocation),
+                                   M.MODEL_FEATURES)
+
+
+def monthly_customer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each person at the start of each month, written as a table for training."""
+    t = MarketTables(spark, tables_dir)
+    return _stage(spark, f"{work_dir(spark, tables_dir)}/customer_snapshots",
+                  lambda: H.monthly_customer_snapshots(t.orders, t.customers, t.items, C.valid_reviews(t.reviews)))
+
+
 # --------------------------------------------------------------------------- forecast
 
 def forecast_second_order(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,6 +105,13 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def stored(df):
+    """Like :func:`materialize`, but as Parquet: passes that need few columns read only those."""
+    path = scratch_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique path below the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark)

@@ -208,7 +208,12 @@ def test_feature_tables_are_linear_in_the_data(spark, sf_dir):
     assert model.columns == ["order_id", "customer_unique_id", *M.MODEL_FEATURES, M.LABEL]
     # Orders without a review are features and training rows too.
     assert wide.filter("review_score is null").count() > 0
-    assert model.count() == wide.na.drop(subset=M.MODEL_FEATURES).count() == PM.order_model_rows(spark, sf_dir).count()
+    # The wide table covers cleaned orders, the models learn from every delivered one.
+    clean = PC.clean_orders(spark, sf_dir)
+    assert wide.join(clean, "order_id", "left_anti").count() == 0
+    assert model.join(clean, "order_id", "left_semi").count() == wide.na.drop(subset=M.MODEL_FEATURES).count()
+    assert model.join(clean, "order_id", "left_anti").count() > 0
+    assert model.count() == PM.order_model_rows(spark, sf_dir).count()
 
 
 def test_one_hot_expansion_and_assembly(spark, sf_dir):

@@ -5,15 +5,18 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens.operators import forecast as FO
+from marketlens.operators import history as H
 from marketlens.operators import loyalty as L
+from marketlens.operators import modeling as M
 from marketlens.operators import stats as S
 from marketlens.operators.links import LINKS, audit_table_links
 from marketlens.plans import modeling as PM
-from marketlens.sources.tables import SCHEMAS
+from marketlens.sources.tables import SCHEMAS, MarketTables
 
 START = dt.datetime(2017, 1, 1, 12)
 
@@ -83,3 +86,28 @@ def test_link_audit_counts_faults_on_both_sides(spark):
     assert rows.pop(("products", "product_category_name")) == (4, 1, 1, 1, 1)
     assert rows.pop(("order_items", "product_id")) == (0, 0, 0, 0, 1)
     assert len(rows) == len(LINKS) - 2 and set(rows.values()) == {(0, 0, 0, 0, 0)}
+
+
+def test_drift_is_the_largest_gap_between_distributions(spark):
+    rows = [(dt.datetime(2018, 1, 5), 2.0, None), (dt.datetime(2018, 1, 9), 3.0, 7.0), (dt.datetime(2018, 3, 1), 1.0, None),
+            (dt.datetime(2018, 3, 2), 2.0, None), (dt.datetime(2018, 4, 2), None, 7.0)]
+    df = spark.createDataFrame(rows, "order_purchase_timestamp timestamp_ntz, a double, b double")
+    found = {(r["feature"], r["month"].month): (r["orders"], r["missing_share"], r["mean_value"], r["drift"])
+             for r in H.monthly_feature_drift(df, ["a", "b"]).collect()}
+    assert found == {("a", 1): (2, 0.0, 2.5, None), ("a", 3): (2, 0.0, 1.5, 0.5), ("a", 4): (1, 1.0, None, None),
+                     ("b", 1): (2, 0.5, 7.0, None), ("b", 3): (2, 1.0, None, None), ("b", 4): (1, 0.0, 7.0, 0.0)}
+
+
+def test_drift_of_real_features_equals_a_search_over_all_values(spark, sf_dir):
+    t = MarketTables(spark, sf_dir)
+    orders = M.delivered_order_features(t.orders, t.customers, t.items, t.payments, t.sellers, t.geolocation)
+    data = [(r["order_purchase_timestamp"].strftime("%Y-%m"), r["delivery_distance_in_km"]) for r in orders.collect()]
+    for r in PM.monthly_feature_drift(spark, sf_dir).filter("feature = 'delivery_distance_in_km'").collect():
+        month = r["month"].strftime("%Y-%m")
+        new, old = (np.sort([v for m, v in data if v is not None and f(m)]) for f in (lambda m: m == month, lambda m: m < month))
+        if len(new) and len(old):
+            both = np.concatenate([new, old])
+            gaps = np.searchsorted(new, both, "right") / len(new) - np.searchsorted(old, both, "right") / len(old)
+            assert r["drift"] == pytest.approx(np.abs(gaps).max(), abs=1e-12)
+        else:
+            assert r["drift"] is None

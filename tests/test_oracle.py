@@ -8,12 +8,14 @@ from marketlens.operators import analysis as AN
 from marketlens.operators import cleaning as C
 from marketlens.operators import evaluation as EV
 from marketlens.operators import features as FE
+from marketlens.operators import history as HI
 from marketlens.operators import links as LI
 from marketlens.operators import loyalty as LO
 from marketlens.plans import analysis as PA
 from marketlens.plans import cleaning as PC
 from marketlens.plans import evaluation as PE
 from marketlens.plans import features as PF
+from marketlens.plans import modeling as PM
 
 from compare import assert_same_rows, rows_of_duck, rows_of_spark
 
@@ -69,6 +71,8 @@ CASES = [
     (PA.customer_rfm_scores, LO.CUSTOMER_RFM_SCORES_SQL),
     (PA.time_to_second_order, LO.TIME_TO_SECOND_ORDER_SQL),
     (PC.audit_table_links, LI.AUDIT_TABLE_LINKS_SQL),
+    (PA.next_category_offers, HI.NEXT_CATEGORY_OFFERS_SQL),
+    (PM.monthly_customer_snapshots, HI.MONTHLY_CUSTOMER_SNAPSHOTS_SQL),
     (PE.voucher_rule_scores, EV.VOUCHER_RULE_SCORES_SQL),
     (PE.confusion_matrix, EV.CONFUSION_MATRIX_SQL),
     (PE.accuracy_by_split, EV.ACCURACY_BY_SPLIT_SQL),
