@@ -354,3 +354,15 @@ def test_shards_equal_a_plain_jump_hash(spark):
     assert len(rows) == 502
     assert all((r["shard"], r["grown_shard"]) == (jump(r["h"] % 2 ** 64, 16), jump(r["h"] % 2 ** 64, 17)) for r in rows)
     assert sharding.assign_shards(docs.limit(0), 16).count() == 0
+
+
+def test_pipeline_drops_what_the_classifier_rejects(spark):
+    """Made-up prose and noise; a column ``name`` of the documents stays, and a repeated good row stays twice."""
+    noise = np.random.default_rng(6)
+    rows = [(i, prose(i, 80) if i % 4 else "".join(noise.choice(list("#$%&XQZ |"), 300)), "n") for i in range(200)]
+    docs = spark.createDataFrame([*rows, rows[1], (None, rows[2][1], "n")], "doc_id long, text string, name string")
+    folder = scratch_path(spark, "test-labels")
+    docs.select("doc_id", (F.col("doc_id") % 4 > 0).cast("int").alias("quality")).write.parquet(f"{folder}/labels.parquet")
+    kept = corpus_pipeline.keep_good_quality(spark, docs, folder)
+    found = Counter(r["doc_id"] for r in kept.collect())
+    assert kept.columns == docs.columns and found == Counter([*(i for i in range(200) if i % 4), 1, None])
