@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import line_dedup, packing, passage_dedup, quality_classifier, simhash
+from marketlens.llm.ranks import row_name
 from marketlens.llm.word_ids import default_tokenizer
 from marketlens.session import scratch_path
 
@@ -42,13 +43,18 @@ def _with_changed_text(docs: DataFrame, change: Callable[[DataFrame], DataFrame]
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the quality classifier scores below its threshold.
 
-    All documents stay if no text is labelled as good, as nothing tells good from bad then.
+    All documents stay if no text is labelled as good, as nothing tells good from bad then. Scores
+    are stored by the names of rows first. So no executor holds Python workers and writes whole documents at once.
     """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = quality_classifier.train(docs, labels)
     if not model.learned:
         return docs
-    return docs.filter(quality_classifier.score_of(F.col("text"), model) >= quality_classifier.THRESHOLD)
+    name, path = row_name("doc_id", "text"), scratch_path(spark, "quality")
+    (docs.select(name.alias("name"), quality_classifier.score_of(F.col("text"), model).alias("score"))
+     .filter(F.col("score") >= quality_classifier.THRESHOLD).select("name").write.parquet(path))
+    kept = spark.read.parquet(path)
+    return docs.join(kept, name == kept["name"], "left_semi")
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
