@@ -18,6 +18,7 @@ from marketlens.operators import cleaning as C
 from marketlens.operators import evaluation as E
 from marketlens.operators import features as FE
 from marketlens.operators import forecast as FO
+from marketlens.operators import hazard as HZ
 from marketlens.operators import history as H
 from marketlens.operators import modeling as M
 from marketlens.operators.stats import correlation_with, dense_correlation_matrix, roc_auc
@@ -317,6 +318,16 @@ def monthly_customer_snapshots(spark: SparkSession, tables_dir: str) -> DataFram
 
 # --------------------------------------------------------------------------- forecast
 
+def return_hazard_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the model features of a first order change the chance of returning on any later day."""
+    t = MarketTables(spark, tables_dir)
+    features = M.delivered_order_features(t.orders, t.customers, t.items, t.payments, t.sellers, t.geolocation)
+    rows = (HZ.return_waits(t.orders, t.customers, t.items).join(features, "order_id").na.drop(subset=M.MODEL_FEATURES)
+            .select("wait", "returned", *[F.col(c).cast("double").alias(c) for c in M.MODEL_FEATURES]))
+    rows = write_table(rows, f"{work_dir(spark, tables_dir)}/return_waits/{new_run_id(spark)}", mode="error")
+    return HZ.return_hazard_model(rows, M.MODEL_FEATURES)
+
+
 def forecast_second_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance of a second order within 180 days of the first delivery; trained on earlier buyers, tested on later ones.
 
