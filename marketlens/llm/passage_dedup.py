@@ -39,7 +39,7 @@ SORT_BYTES, CROWDED_BYTES = 1 << 18, 1 << 18
 #: Further hashes that split the runs of a crowded one.
 SPLITS = (1, 2, 3, 4)
 #: Documents are hashed together up to about so many bytes.
-HASH_BYTES = 1 << 20
+HASH_BYTES = 1 << 18
 FACTORS = [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F]
 
 
@@ -247,7 +247,8 @@ def find_repeats(docs: DataFrame, length: int, id_column: str, text_column: str)
      .mapInArrow(texts, "key long, hash long, mark long, windows long, first long, part binary")
      .write.parquet(f"{base}/parts"))
     parts = spark.read.parquet(f"{base}/parts")
-    groups = 1 + (parts.agg(F.sum(F.length("part"))).first()[0] or 0) // SORT_BYTES
+    # Groups are dealt by hash, so some are twice as large as their mean.
+    groups = 1 + 2 * (parts.agg(F.sum(F.length("part"))).first()[0] or 0) // SORT_BYTES
     # One row for each SORT_BYTES of text at most, so the table is small next to the corpus.
     large = (parts.groupBy("key").agg(F.ceil(F.sum(F.length("part")) / SORT_BYTES).alias("chunks"))
              .filter("chunks > 1"))
