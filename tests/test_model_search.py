@@ -5,11 +5,13 @@ from __future__ import annotations
 import shutil
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from marketlens.operators import forest
 from marketlens.operators import modeling as M
 from marketlens.plans.modeling import work_dir
 from marketlens.session import ensure_checkpoint_dir, materialize, scratch_path
@@ -65,3 +67,32 @@ def test_stage_folder_changes_with_the_inputs(spark, small_dir, tmp_path):
     assert work_dir(spark, str(tmp_path)) == first
     shutil.copy(f"{small_dir}/products.parquet", tmp_path / "products.parquet")
     assert work_dir(spark, str(tmp_path)) != first
+
+
+def test_forest_from_counted_cells_judges_like_one_from_rows(spark):
+    """Invented rows, each eight times: counted cells are as many as without copies, and the whole grid is searched on them."""
+    u = [F.floor(F.rand(seed=i) * 40) for i in range(3)]
+    once = materialize(spark.range(1500).select(*[c.cast("double").alias(f"x{i}") for i, c in enumerate(u)], (F.col("id") % 5).alias("fold"), F.lit(1.0).alias("weight"))
+                       .withColumn(M.LABEL, (F.col("x0") + F.col("x1") > 40).cast("int")))
+    rows = once.crossJoin(spark.range(8))
+    features = VectorAssembler(inputCols=["x0", "x1", "x2"], outputCol="features")
+    cuts = forest.split_points(features.transform(rows), 3)
+    cells = [forest.CountedCells.of(features.transform(df), cuts, M.LABEL) for df in (once, rows)]
+    assert len(cells[0].count) == len(cells[1].count) and 8 * cells[0].count.sum() == cells[1].count.sum() == 12000
+    model, table = M.tune_random_forest(spark, once, ["x0", "x1", "x2"])
+    found = {(r["num_trees"], r["max_depth"], r["min_instances_per_node"]): r["cv_accuracy"] for r in table.collect()}
+    assert len(found) == 27 and table.filter("chosen").count() == 1
+    rf = RandomForestClassifier(labelCol=M.LABEL, weightCol="weight", maxDepth=10, numTrees=100, seed=1, featureSubsetStrategy="2")
+    fit, held_out = (features.transform(once.filter(c)) for c in ("fold != 0", "fold = 0"))
+    assert found[100, 10, 1] == pytest.approx(M.grown_forest_accuracy(fit, held_out, rf, [100], [10])[100, 10], abs=0.03)
+    assert M.score(model, once, [M.LABEL]).filter(F.col("prediction") == F.col(M.LABEL)).count() > 1450
+
+
+def test_tree_splits_where_the_label_changes():
+    bins = np.array([[b, 7] for b in range(10)], np.uint8)
+    sums = [np.where(np.arange(10) < 4, 2.0, 0.0), np.where(np.arange(10) < 4, 0.0, 3.0), np.ones(10)]
+    tree = forest.Tree.grow(bins, sums, 5, 1, np.random.default_rng(0))
+    assert tree.feature[0] == 0 and tree.cut[0] == 3 and len(tree.cut) == 3
+    assert (tree.votes(bins, [0, 5]) / forest.ONE).round(6).tolist() == [[round(18 / 26, 6)] * 10, [0.0] * 4 + [1.0] * 6]
+    whole = forest.Tree.grow(bins, sums, 5, 7, np.random.default_rng(0))
+    assert len(whole.cut) == 1
