@@ -9,6 +9,7 @@ each task can hold them all and grow whole trees.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 from math import gcd, prod
 
@@ -86,14 +87,18 @@ class CountedCells:
         cells, place = np.unique(cell, return_inverse=True)
         return cls(_bins(cells, len(cuts)), place, *others)
 
-    def tree(self, use: np.ndarray, depth: int, leaf: int, seed: list[int]) -> Tree:
-        """A tree from a bootstrap sample of the counts ``use``."""
+    def only(self, use: np.ndarray) -> CountedCells:
+        """Only the counts ``use``; all cells stay."""
+        return CountedCells(self.bins, *[v[use] for v in (self.cell, self.fold, self.label, self.weight, self.count)])
+
+    def trees(self, depth: int, leaves: list[int], seed: list[int]) -> dict[int, Tree]:
+        """Trees from one bootstrap sample of the counts, for each least number of rows of a leaf."""
         rng = np.random.default_rng(seed)
-        drawn, n = rng.poisson(self.count[use]), len(self.bins)
-        weight = np.rint(self.weight[use] * WEIGHT_UNIT) * drawn
-        one = self.label[use] == 1
-        sums = [np.bincount(self.cell[use], v, n) for v in (weight * ~one, weight * one, drawn)]
-        return Tree.grow(self.bins, sums, depth, leaf, rng)
+        drawn, n = rng.poisson(self.count), len(self.bins)
+        weight = np.rint(self.weight * WEIGHT_UNIT) * drawn
+        one = self.label == 1
+        sums = [np.bincount(self.cell, v, n) for v in (weight * ~one, weight * one, drawn)]
+        return Tree.grow_each(self.bins, sums, depth, leaves, rng)
 
 
 def _purity(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
@@ -101,19 +106,22 @@ def _purity(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
     return (zero * zero + one * one) / np.maximum(zero + one, 1)
 
 
-def _best_cuts(key: np.ndarray, sums: list, totals: list, leaf: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per node the highest purity that a split by one feature reaches, and the bin after which it splits."""
+def _best_cuts(key: np.ndarray, sums: list, totals: list, leaves: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per node the highest purity that a split by one feature reaches, and the bin after which it splits; for each of ``leaves``."""
     held = [np.bincount(key, v) for v in sums]
     present = np.flatnonzero(held[2])
     node = present >> BITS
     left = [np.cumsum(h[present]) - (np.cumsum(t) - t)[node] for h, t in zip(held, totals)]
     right = [t[node] - v for t, v in zip(totals, left)]
-    purity = np.where(np.minimum(left[2], right[2]) >= leaf, _purity(*left[:2]) + _purity(*right[:2]), -1)
-    top = np.maximum.reduceat(purity, np.flatnonzero(np.diff(node, prepend=-1)))
-    hit = np.flatnonzero(purity == top[node])[::-1]    # the first of equals is written last
-    cut = np.zeros(len(top), np.uint8)
-    cut[node[hit]] = present[hit] & (BINS - 1)
-    return top, cut
+    fewest, reached = np.minimum(left[2], right[2]), _purity(*left[:2]) + _purity(*right[:2])
+    first = np.flatnonzero(np.diff(node, prepend=-1))
+    for leaf in leaves:
+        purity = np.where(fewest >= leaf, reached, -1)
+        top = np.maximum.reduceat(purity, first)
+        hit = np.flatnonzero(purity == top[node])[::-1]    # the first of equals is written last
+        cut = np.zeros(len(top), np.uint8)
+        cut[node[hit]] = present[hit] & (BINS - 1)
+        yield top, cut
 
 
 @dataclass
@@ -131,42 +139,61 @@ class Tree:
 
         ``sums`` holds for each cell the weight of class 0, that of class 1, and the number of rows.
         """
-        drawn = np.flatnonzero(sums[2])
-        bins, sums = bins[drawn], [s[drawn] for s in sums]
-        at, nodes, before, levels = np.zeros(len(drawn), np.int64), 1, 0, []
-        for level in range(depth + 1):
+        return cls.grow_each(bins, sums, depth, [leaf], rng)[leaf]
+
+    @classmethod
+    def grow_each(cls, bins: np.ndarray, sums: list, depth: int, leaves: list[int], rng: np.random.Generator) -> dict[int, Tree]:
+        """The tree that :meth:`grow` gives for each of ``leaves``. They are one tree down to the level where they first split differently."""
+        drawn, width, found = np.flatnonzero(sums[2]), bins.shape[1], {}
+        flat = bins[drawn].ravel()
+
+        def deeper(leaves: list[int], rng: np.random.Generator, row: np.ndarray, sums: list, at: np.ndarray, nodes: int, before: int, levels: list) -> None:
+            """Grow on from ``nodes`` nodes; ``row`` says where in ``flat`` the bins of each row begin, ``at`` in which node it is."""
             totals = [np.bincount(at, s, nodes) for s in sums]
-            feature, cut, left = np.zeros(nodes, np.uint8), np.full(nodes, LEAF, np.uint8), np.zeros(nodes, np.int32)
             vote = np.rint(totals[1] / np.maximum(totals[0] + totals[1], 1) * ONE).astype(np.int32)
-            levels.append((feature, cut, left, vote))
-            if level == depth or not len(at):
-                break
-            best = _purity(*totals[:2]) * (1 + 1e-12)
-            for tried in rng.random((nodes, bins.shape[1])).argsort(axis=1)[:, :FEATURES_TRIED].T:
-                top, place = _best_cuts(at * BINS + bins[np.arange(len(at)), tried[at]], sums, totals, leaf)
-                better = top > best
-                best[better], feature[better], cut[better] = top[better], tried[better], place[better]
-            splits = cut != LEAF
-            before += nodes
-            nodes = 2 * int(splits.sum())
-            if not nodes:
-                break
-            left[splits] = before + np.arange(0, nodes, 2)
-            moving = np.flatnonzero(splits[at])
-            bins, sums, at = bins[moving], [s[moving] for s in sums], at[moving]
-            at = left[at] - before + (bins[np.arange(len(at)), feature[at]] > cut[at])
-        return cls(*map(np.concatenate, zip(*levels)))
+            splits = {leaf: (np.zeros(nodes, np.uint8), np.full(nodes, LEAF, np.uint8)) for leaf in leaves}
+            if len(levels) < depth and len(at):
+                best = {leaf: _purity(*totals[:2]) * (1 + 1e-12) for leaf in leaves}
+                for tried in rng.random((nodes, width)).argsort(axis=1)[:, :FEATURES_TRIED].T:
+                    key = at * BINS + flat.take(row + tried.take(at))
+                    for leaf, (top, place) in zip(leaves, _best_cuts(key, sums, totals, leaves)):
+                        better, (feature, cut) = top > best[leaf], splits[leaf]
+                        best[leaf][better], feature[better], cut[better] = top[better], tried[better], place[better]
+            alike: dict[bytes, list[int]] = {}
+            for leaf, (feature, cut) in splits.items():
+                alike.setdefault(feature.tobytes() + cut.tobytes(), []).append(leaf)
+            for same in alike.values():
+                feature, cut = splits[same[0]]
+                inner, left = cut != LEAF, np.zeros(nodes, np.int64)
+                children = 2 * int(inner.sum())
+                left[inner] = before + nodes + np.arange(0, children, 2)
+                grown = [*levels, (feature, cut, left.astype(np.int32), vote)]
+                if not children:
+                    found.update(dict.fromkeys(same, cls(*map(np.concatenate, zip(*grown)))))
+                    continue
+                stay = row, sums, at
+                if children < 2 * nodes:
+                    moving = np.flatnonzero(inner.take(at))
+                    stay = row.take(moving), [s.take(moving) for s in sums], at.take(moving)
+                rows, kept, node = stay
+                node = left.take(node) - (before + nodes) + (flat.take(rows + feature.take(node)) > cut.take(node))
+                deeper(same, deepcopy(rng) if len(alike) > 1 else rng, rows, kept, node, children, before + nodes, grown)
+
+        deeper(leaves, rng, np.arange(0, len(flat), width), [s[drawn] for s in sums], np.zeros(len(drawn), np.int64), 1, 0, [])
+        return found
 
     def votes(self, bins: np.ndarray, depths: list[int]) -> np.ndarray:
         """The vote on each cell if the tree is cut off at each of the ascending ``depths``."""
         at, moving, found = np.zeros(len(bins), np.int64), np.arange(len(bins)), []
+        flat, width = bins.ravel(), bins.shape[1]
         for level in range(depths[-1] + 1):
             if level in depths:
                 found.append(self.vote[at])
-            node = at[moving]
-            inner = self.cut[node] != LEAF
-            moving, node = moving[inner], node[inner]
-            at[moving] = self.left[node] + (bins[moving, self.feature[node]] > self.cut[node])
+            node = at.take(moving)
+            inner = self.cut.take(node) != LEAF
+            if not inner.all():
+                moving, node = moving[inner], node[inner]
+            at[moving] = self.left.take(node) + (flat.take(moving * width + self.feature.take(node)) > self.cut.take(node))
             if not len(moving):
                 break
         return np.array(found + [self.vote[at]] * (len(depths) - len(found)), np.int64)
@@ -178,20 +205,24 @@ def search_accuracy(spark: SparkSession, cells: CountedCells, sizes: list[int],
 
     A smaller forest is the first trees of a larger one, and a shallower tree is a deeper one cut off.
     """
-    part, depths = gcd(*sizes, 100), sorted(depths)
-    jobs = [(leaf, fold, first) for leaf in sorted(leaves) for fold in range(folds) for first in range(0, max(sizes), part)]
+    part, depths = gcd(*sizes, 50), sorted(depths)
+    jobs = [(fold, first) for fold in range(folds) for first in range(0, max(sizes), part)]
     shared = spark.sparkContext.broadcast(cells)
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = shared.value
-        for leaf, fold, first in (jobs[i] for b in batches for i in b.column(0).to_pylist()):
+        for fold, first in (jobs[i] for b in batches for i in b.column(0).to_pylist()):
             out = c.fold == fold
             zeros, ones = (np.bincount(c.cell[out], c.count[out] * (c.label[out] == y), len(c.bins)).astype(np.int64) for y in (0, 1))
-            held = np.flatnonzero(zeros + ones)
-            votes = sum(c.tree(~out, depths[-1], leaf, [seed, fold, tree]).votes(c.bins[held], depths) for tree in range(first, first + part))
-            same = [np.full(len(held), v, np.int64) for v in (leaf, fold, first)]
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (*same, held, zeros[held], ones[held], *votes)],
-                                             ["leaf", "fold", "first", "cell", "zeros", "ones", *[f"at_{d}" for d in depths]])
+            held, rest = np.flatnonzero(zeros + ones), c.only(~out)
+            bins, votes = c.bins[held], dict.fromkeys(leaves, 0)
+            for tree in range(first, first + part):
+                for leaf, grown in rest.trees(depths[-1], leaves, [seed, fold, tree]).items():
+                    votes[leaf] = votes[leaf] + grown.votes(bins, depths)
+            for leaf in leaves:
+                same = [np.full(len(held), v, np.int64) for v in (leaf, fold, first)]
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (*same, held, zeros[held], ones[held], *votes[leaf])],
+                                                 ["leaf", "fold", "first", "cell", "zeros", "ones", *[f"at_{d}" for d in depths]])
 
     schema = ", ".join(f"{c} long" for c in ["leaf", "fold", "first", "cell", "zeros", "ones", *[f"at_{d}" for d in depths]])
     candidates = [(size, depth) for size in sizes for depth in depths]
@@ -212,7 +243,7 @@ def fit_forest(spark: SparkSession, cells: CountedCells, cuts: list[list[float]]
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in (i for b in batches for i in b.column(0).to_pylist()):
-            t = shared.value.tree(np.full(len(shared.value.cell), True), depth, leaf, [seed, size, i])
+            t = shared.value.trees(depth, [leaf], [seed, size, i])[leaf]
             yield pa.RecordBatch.from_arrays([pa.array([i]), *[pa.array([v.tobytes()]) for v in (t.feature, t.cut, t.left, t.vote)]],
                                              ["tree", "feature", "cut", "left", "vote"])
 

@@ -96,3 +96,19 @@ def test_tree_splits_where_the_label_changes():
     assert (tree.votes(bins, [0, 5]) / forest.ONE).round(6).tolist() == [[round(18 / 26, 6)] * 10, [0.0] * 4 + [1.0] * 6]
     whole = forest.Tree.grow(bins, sums, 5, 7, np.random.default_rng(0))
     assert len(whole.cut) == 1
+
+
+def test_trees_that_differ_in_their_leaves_share_levels(monkeypatch):
+    """They are the trees that grow alone, for less work."""
+    rng, work, best_cuts = np.random.default_rng(3), [], forest._best_cuts
+    monkeypatch.setattr(forest, "_best_cuts", lambda key, *rest: work.append(len(key)) or best_cuts(key, *rest))
+    bins = rng.integers(0, forest.BINS, (3000, 3)).astype(np.uint8)
+    one = bins[:, 0] + rng.integers(0, 40, 3000) > 35
+    sums = [np.where(one, 0.0, 2.0), np.where(one, 3.0, 0.0), np.ones(3000)]
+    together = forest.Tree.grow_each(bins, sums, 12, [1, 2, 40], np.random.default_rng(5))
+    shared = sum(work)
+    work.clear()
+    for leaf, tree in together.items():
+        alone = forest.Tree.grow(bins, sums, 12, leaf, np.random.default_rng(5))
+        assert all(np.array_equal(getattr(tree, c), getattr(alone, c)) for c in ("feature", "cut", "left", "vote"))
+    assert len(together[1].cut) > len(together[40].cut) and shared < 0.9 * sum(work)
