@@ -20,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from marketlens.session import materialize, scratch_path
 
@@ -45,23 +46,31 @@ def split_points(rows: DataFrame, width: int) -> list[list[float]] | None:
     """
     x = vector_to_array("features")
     values = rows.select(*[x[i].alias(f"x{i}") for i in range(width)])
-    cuts = []
+    cuts: dict[str, list[float]] = {}
     for name in values.columns:
         few = _few_values(values, name)
-        cuts.append([(a + b) / 2 for a, b in zip(few, few[1:])] if few is not None else
-                    sorted(set(values.approxQuantile(name, [i / BINS for i in range(1, BINS)], 0.001))))
-        if prod(len(c) + 1 for c in cuts) > MOST_CELLS:
+        if few is not None:
+            cuts[name] = [(a + b) / 2 for a, b in zip(few, few[1:])]
+        if prod(len(c) + 1 for c in cuts.values()) > MOST_CELLS:
             return None
-    return cuts if _few_values(rows, "weight") is not None else None
+    many = [name for name in values.columns if name not in cuts]
+    for name, points in zip(many, values.approxQuantile(many, [i / BINS for i in range(1, BINS)], 0.001) if many else []):
+        cuts[name] = sorted(set(points))
+    if prod(len(c) + 1 for c in cuts.values()) > MOST_CELLS or _few_values(rows, "weight") is None:
+        return None
+    return [cuts[name] for name in values.columns]
 
 
 def cell_of(cuts: list[list[float]]) -> Column:
-    """The bins of all features in one number."""
-    x, cell = vector_to_array("features"), F.lit(0).cast("long")
-    for i, points in enumerate(cuts):
-        ends = F.array(*map(F.lit, points)).cast("array<double>")
-        cell = cell * BINS + F.size(F.filter(ends, lambda end: end < x[i]))
-    return cell
+    """The bins of all features in one number. A value at the end of a bin is still in it."""
+    @arrow_udf("long")
+    def cell(features: pa.Array) -> pa.Array:
+        x, found = features.flatten().to_numpy().reshape(len(features), len(cuts)), np.zeros(len(features), np.int64)
+        for i, points in enumerate(cuts):
+            found = found * BINS + np.searchsorted(points, x[:, i])
+        return pa.array(found)
+
+    return cell(vector_to_array("features"))
 
 
 def _bins(cells: np.ndarray, width: int) -> np.ndarray:
@@ -82,7 +91,7 @@ class CountedCells:
     @classmethod
     def of(cls, rows: DataFrame, cuts: list[list[float]], label: str) -> CountedCells:
         keys = [cell_of(cuts).alias("cell"), F.col("fold").cast("int").alias("fold"), F.col(label).cast("int").alias("label"), F.col("weight").cast("double").alias("weight")]
-        counts = rows.groupBy(*keys).count().orderBy("cell", "fold", "label", "weight").toArrow()
+        counts = rows.select(*keys).groupBy("cell", "fold", "label", "weight").count().orderBy("cell", "fold", "label", "weight").toArrow()
         cell, *others = (c.to_numpy() for c in counts.columns)
         cells, place = np.unique(cell, return_inverse=True)
         return cls(_bins(cells, len(cuts)), place, *others)
@@ -107,21 +116,18 @@ def _purity(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
 
 
 def _best_cuts(key: np.ndarray, sums: list, totals: list, leaves: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per node the highest purity that a split by one feature reaches, and the bin after which it splits; for each of ``leaves``."""
-    held = [np.bincount(key, v) for v in sums]
-    present = np.flatnonzero(held[2])
-    node = present >> BITS
-    left = [np.cumsum(h[present]) - (np.cumsum(t) - t)[node] for h, t in zip(held, totals)]
-    right = [t[node] - v for t, v in zip(totals, left)]
+    """Per node the highest purity that a split by one feature reaches, and the bin after which it splits; for each of ``leaves``.
+
+    All bins of a node are looked at, in one block. An empty bin splits like the one before it, and the first of equals counts.
+    """
+    nodes = len(totals[0])
+    left = [np.bincount(key, v, nodes * BINS).reshape(nodes, BINS).cumsum(axis=1) for v in sums]
+    right = [t[:, None] - v for t, v in zip(totals, left)]
     fewest, reached = np.minimum(left[2], right[2]), _purity(*left[:2]) + _purity(*right[:2])
-    first = np.flatnonzero(np.diff(node, prepend=-1))
     for leaf in leaves:
         purity = np.where(fewest >= leaf, reached, -1)
-        top = np.maximum.reduceat(purity, first)
-        hit = np.flatnonzero(purity == top[node])[::-1]    # the first of equals is written last
-        cut = np.zeros(len(top), np.uint8)
-        cut[node[hit]] = present[hit] & (BINS - 1)
-        yield top, cut
+        cut = purity.argmax(axis=1)
+        yield purity[np.arange(nodes), cut], cut.astype(np.uint8)
 
 
 @dataclass
@@ -205,7 +211,7 @@ def search_accuracy(spark: SparkSession, cells: CountedCells, sizes: list[int],
 
     A smaller forest is the first trees of a larger one, and a shallower tree is a deeper one cut off.
     """
-    part, depths = gcd(*sizes, 50), sorted(depths)
+    part, depths = gcd(*sizes, 25), sorted(depths)
     jobs = [(fold, first) for fold in range(folds) for first in range(0, max(sizes), part)]
     shared = spark.sparkContext.broadcast(cells)
 

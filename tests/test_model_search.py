@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from threading import Event
 from types import SimpleNamespace
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import forest
 from marketlens.operators import modeling as M
+from marketlens.plans import jobs as PJ
+from marketlens.plans import modeling as PM
 from marketlens.plans.modeling import work_dir
 from marketlens.session import ensure_checkpoint_dir, materialize, scratch_path
 from marketlens.sources.sinks import load_model, persist_model
@@ -112,3 +115,12 @@ def test_trees_that_differ_in_their_leaves_share_levels(monkeypatch):
         alone = forest.Tree.grow(bins, sums, 12, leaf, np.random.default_rng(5))
         assert all(np.array_equal(getattr(tree, c), getattr(alone, c)) for c in ("feature", "cut", "left", "vote"))
     assert len(together[1].cut) > len(together[40].cut) and shared < 0.9 * sum(work)
+
+
+def test_bins_are_looked_up_for_many_rows_at_once(spark):
+    """A value at the end of a bin is still in it."""
+    values = [(0.5, 3.0), (1.0, 3.5), (1.5, -1.0), (2.0, 9.0), (7.0, 3.0)]
+    rows = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(spark.createDataFrame(values, "a double, b double"))
+    found = rows.select("a", "b", forest.cell_of([[1.0, 2.0], [3.0]]).alias("cell"))
+    assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["a"], r["b"]): divmod(r["cell"], forest.BINS) for r in found.collect()} == dict(zip(values, [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)]))
