@@ -124,3 +124,14 @@ def test_bins_are_looked_up_for_many_rows_at_once(spark):
     found = rows.select("a", "b", forest.cell_of([[1.0, 2.0], [3.0]]).alias("cell"))
     assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
     assert {(r["a"], r["b"]): divmod(r["cell"], forest.BINS) for r in found.collect()} == dict(zip(values, [(0, 0), (0, 1), (1, 0), (1, 1), (2, 0)]))
+
+
+def test_persons_are_split_while_features_are_built(spark, monkeypatch):
+    people = spark.createDataFrame([(f"p{i}", i % 2) for i in range(40)], f"customer_unique_id string, {M.LABEL} int")
+    begun = Event()
+    monkeypatch.setattr(PM, "work_dir", lambda *_: "")
+    monkeypatch.setattr(PM, "_stage", lambda spark, path, build: build())
+    monkeypatch.setattr(PM, "_people", lambda *_: begun.set() or people)
+    monkeypatch.setattr(PM, "model_table", lambda *_: people if begun.wait(30) else None)
+    rows = PM.order_model_rows(spark, "").collect()
+    assert len(rows) == 40 and all((r["fold"] is None) == (r["split"] != "train") for r in rows)
