@@ -135,3 +135,16 @@ def test_persons_are_split_while_features_are_built(spark, monkeypatch):
     monkeypatch.setattr(PM, "model_table", lambda *_: people if begun.wait(30) else None)
     rows = PM.order_model_rows(spark, "").collect()
     assert len(rows) == 40 and all((r["fold"] is None) == (r["split"] != "train") for r in rows)
+
+
+def test_a_model_scores_without_waiting_for_the_other(spark, monkeypatch):
+    held = spark.createDataFrame([("o", "p", "test", 1)], f"order_id string, customer_unique_id string, split string, {M.LABEL} int")
+    scored = Event()
+    monkeypatch.setattr(PM, "training_rows", lambda *_: None)
+    monkeypatch.setattr(PM, "order_model_rows", lambda *_: held)
+    monkeypatch.setattr(PM, "tune_random_forest", lambda *_: None)
+    monkeypatch.setattr(PM, "tune_logistic", lambda *_: scored.wait(30))
+    monkeypatch.setattr(PM, "load_latest_model", lambda spark, folder, name: name)
+    monkeypatch.setattr(M, "score", lambda model, rows, keep: rows.select(*keep, F.lit(0.5).alias("probability"), F.lit(scored.is_set()).alias("prediction"))
+                        if model == "logistic" else scored.set() or rows.select(*keep, F.lit(0.5).alias("probability"), F.lit(True).alias("prediction")))
+    assert sorted((r["model"], r["prediction"]) for r in PM.train_repeat_buyer_models(spark, "").collect()) == [("logistic", True), ("random_forest", True)]
