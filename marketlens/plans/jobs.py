@@ -7,6 +7,8 @@ already complete, so a failed run resumes from the last finished stage.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,21 +54,22 @@ def clean_marketplace_tables(spark: SparkSession, tables_dir: str, out_dir: str
     """Write every cleaned table and audit under ``out_dir``; list them with row counts.
 
     Cleaned tables keep the raw folder layout (same table names), so any job
-    of this package can read the cleaned folder in place of the raw one.
+    of this package can read the cleaned folder in place of the raw one. Tables are
+    written side by side, as few of them keep all cores busy.
     """
     t = MarketTables(spark, tables_dir)
     out_dir = out_dir or f"{PM.work_dir(spark, tables_dir)}/clean"
-    summary = []
-    for logical, df in clean_tables(t).items():
-        path = f"{out_dir}/{DEFAULT_TABLE_NAMES[logical]}.parquet"
-        if not _path_exists(spark, f"{path}/_SUCCESS"):
-            write_table(df, path)
-        summary.append((DEFAULT_TABLE_NAMES[logical], "cleaned", path))
-    for name, df in audits(t).items():
-        path = f"{out_dir}/audits/{name}.parquet"
+    tables = [(df, DEFAULT_TABLE_NAMES[logical], "cleaned", f"{out_dir}/{DEFAULT_TABLE_NAMES[logical]}.parquet") for logical, df in clean_tables(t).items()]
+    tables += [(df, name, "audit", f"{out_dir}/audits/{name}.parquet") for name, df in audits(t).items()]
+
+    def write(table: tuple[DataFrame, str, str, str]) -> tuple[str, str, str]:
+        df, *about, path = table
         if not _path_exists(spark, f"{path}/_SUCCESS"):
             write_table(df, path)
-        summary.append((name, "audit", path))
+        return *about, path
+
+    with ThreadPool(4) as pool:
+        summary = pool.map(write, tables, chunksize=1)
     listing = spark.createDataFrame(summary, "table string, kind string, path string")
     counts = None
     for name, kind, path in summary:

@@ -148,3 +148,13 @@ def test_a_model_scores_without_waiting_for_the_other(spark, monkeypatch):
     monkeypatch.setattr(M, "score", lambda model, rows, keep: rows.select(*keep, F.lit(0.5).alias("probability"), F.lit(scored.is_set()).alias("prediction"))
                         if model == "logistic" else scored.set() or rows.select(*keep, F.lit(0.5).alias("probability"), F.lit(True).alias("prediction")))
     assert sorted((r["model"], r["prediction"]) for r in PM.train_repeat_buyer_models(spark, "").collect()) == [("logistic", True), ("random_forest", True)]
+
+
+def test_cleaned_tables_are_written_side_by_side(spark, monkeypatch, tmp_path):
+    """The first table is only done when the second one is."""
+    table, second, write = spark.range(3), Event(), PJ.write_table
+    monkeypatch.setattr(PJ, "MarketTables", lambda *_: None)
+    monkeypatch.setattr(PJ, "clean_tables", lambda _: {"orders": table, "customers": table})
+    monkeypatch.setattr(PJ, "audits", lambda _: {})
+    monkeypatch.setattr(PJ, "write_table", lambda df, path: write(df, path) if ("shoppers" in path and not second.set()) or second.wait(30) else None)
+    assert [r["rows"] for r in PJ.clean_marketplace_tables(spark, "", str(tmp_path)).collect()] == [3, 3]
