@@ -309,6 +309,12 @@ def test_stages_keep_columns_that_share_a_name_with_results(spark, named_docs, t
     assert stage(spark, named_docs.limit(0), "").count() == 0
 
 
+def test_texts_pass_one_python_worker_when_passages_go(spark, named_docs):
+    """Each further one would hold memory on every core for as long as the executor lives."""
+    plan = corpus_pipeline.remove_repeated_passages(spark, named_docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_pipeline_packs_what_every_stage_kept(spark, named_docs, texts):
     """Without labels the first stage keeps all; each stage here works on what the one before it returned."""
     folder = scratch_path(spark, "test-corpus")
